@@ -1,0 +1,37 @@
+"""Every job that has a DuckDB statement of its result matches it, on the
+regular tables and on the copy with nulls, repeated rows and keys."""
+
+import importlib
+import inspect
+import pkgutil
+
+import pytest
+
+import orderlake.plans
+from tests.compare import diff_frames, duckdb_result, spark_result
+
+
+def _pairs():
+    out = []
+    for info in pkgutil.iter_modules(orderlake.plans.__path__):
+        mod = importlib.import_module(f"orderlake.plans.{info.name}")
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            sql = getattr(mod, name.upper() + "_SQL", None)
+            if fn.__module__ == mod.__name__ and isinstance(sql, str):
+                out.append(pytest.param(fn, sql, id=name))
+    return out
+
+
+PAIRS = _pairs()
+
+
+@pytest.mark.parametrize("job,sql", PAIRS)
+def test_matches_reference_sql(spark, tables_dir, job, sql):
+    problems = diff_frames(spark_result(job(spark, tables_dir)), duckdb_result(tables_dir, sql))
+    assert not problems, problems
+
+
+@pytest.mark.parametrize("job,sql", PAIRS)
+def test_matches_reference_sql_on_odd_tables(spark, odd_dir, job, sql):
+    problems = diff_frames(spark_result(job(spark, odd_dir)), duckdb_result(odd_dir, sql))
+    assert not problems, problems
