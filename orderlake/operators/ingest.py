@@ -43,12 +43,15 @@ KEPT = "kept"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every input line with its ``outcome`` and, for all lines, the nine
-    cleaned fields (meaningful only where ``outcome = 'kept'``).
+    """Every input line with its ``outcome`` and its nine cleaned fields
+    (meaningful only where ``outcome = 'kept'``).
 
     Two single-row ``inline`` generators act as evaluation barriers: they
     keep the optimizer from copying the CSV split and the date/amount parses
-    into every filter that is pushed down, so each is computed once per line.
+    into the filters pushed down on ``outcome``, so each runs once per line.
+    Only the outcome and the two typed values pass the second barrier; the
+    seven text fields are stripped and lower-cased after it, so a query that
+    does not use a field never normalises it.
     """
     line = F.coalesce(F.col("line"), F.lit(""))
     split = lines.select(
@@ -57,20 +60,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.inline(F.array(F.struct(line.alias("line"), csv_fields(line).alias("f")))),
     )
     f = F.col("f")
-    raw = {name: clean_text(F.coalesce(F.get(f, i), F.lit(""))) for i, name in enumerate(ORDER_FIELDS)}
+
+    def field(i: int):
+        return clean_text(F.coalesce(F.get(f, i), F.lit("")))
+
     first = F.regexp_replace(strip_ws(F.coalesce(F.get(f, 0), F.lit(""))), "^" + BOM, "")
-    fields = split.select(
+    checks = split.select(
         "export_file",
         "line_no",
         "line",
+        "f",
         (strip_ws(F.col("line")) == "").alias("is_blank"),
         (F.upper(first) == "ID_PEDIDO").alias("is_header"),
         (F.size(f) < 9).alias("is_short"),
-        *[raw[name].alias(name) for name in TEXT_FIELDS],
-        raw["data_pedido"].alias("date_text"),
-        raw["valor_frete"].alias("amount_text"),
+        field(1).alias("date_text"),
+        field(8).alias("amount_text"),
     )
-    typed = fields.select(
+    typed = checks.select(
         "*",
         F.when(F.col("date_text") != "", parse_order_date(F.col("date_text"))).alias("data_pedido"),
         F.when(F.col("amount_text") != "", parse_amount(F.col("amount_text"))).alias("valor_frete"),
@@ -83,19 +89,29 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when((F.col("amount_text") != "") & F.col("valor_frete").isNull(), "bad_amount")
         .otherwise(KEPT)
     )
-    return typed.select(
+    barrier = typed.select(
         "export_file",
         "line_no",
+        "line",
+        "f",
         F.inline(
             F.array(
                 F.struct(
-                    F.col("line"),
                     outcome.alias("outcome"),
-                    *[F.col(c) for c in ORDER_FIELDS],
+                    F.col("data_pedido").alias("data_pedido"),
+                    F.col("valor_frete").alias("valor_frete"),
                 )
             )
         ),
     )
+    text = {name: field(i).alias(name) for i, name in enumerate(ORDER_FIELDS) if name in TEXT_FIELDS}
+    return barrier.select(
+        "export_file",
+        "line_no",
+        "line",
+        "outcome",
+        *[text[c] if c in text else F.col(c) for c in ORDER_FIELDS],
+    )
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:

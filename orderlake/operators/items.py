@@ -13,9 +13,22 @@ from orderlake.operators.reports import DELIVERED, rounded_sum
 
 
 def explode_order_items(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per item of every clean row (narrow: no shuffle)."""
-    return clean.select(
-        "export_file", "line_no", *keep, F.inline(it.parse_items(F.col("itens_pedido")))
+    """One row per item of every clean row (narrow: no shuffle).
+
+    Entries are exploded first; each entry's parts are split once in their
+    own projection and the item fields derived from them, all in
+    code-generated projections.
+    """
+    entries = clean.select(
+        "export_file", "line_no", *keep,
+        F.posexplode(F.split(F.col("itens_pedido"), ";", -1)).alias("pos", "entry"),
+    ).where(strip_ws(F.col("entry")) != "")
+    parts = entries.select(
+        "export_file", "line_no", *keep, (F.col("pos") + 1).cast("int").alias("item_no"), "entry",
+        it.entry_parts(F.col("entry")).alias("parts"),
+    )
+    return parts.select(
+        "export_file", "line_no", *keep, "item_no", *it.item_columns(F.col("entry"), F.col("parts"))
     )
 
 
@@ -71,12 +84,28 @@ def unknown_products(items: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def revenue_by_category_status(clean: DataFrame) -> DataFrame:
-    """Units and merchandise revenue per (status, category), computed per
-    order with higher-order functions, then one aggregation."""
-    parsed = it.parse_items(F.col("itens_pedido"))
-    rows = clean.select("status_entrega", "categoria", it.units(parsed).alias("u"), it.merchandise(parsed).alias("r"))
-    return rows.groupBy("status_entrega", "categoria").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("u").alias("units"), F.round(F.sum("r"), 2).alias("revenue")
+    """Units and merchandise revenue per (status, category).
+
+    Every entry of every order becomes a row (an order always has entry 0,
+    possibly empty), so orders are counted as entry-0 rows and units and
+    revenue summed over valid items, all in one aggregation with partial
+    aggregation right after the explode: one shuffle, no per-order step.
+    """
+    entries = clean.select(
+        "status_entrega", "categoria",
+        F.posexplode(F.split(F.col("itens_pedido"), ";", -1)).alias("pos", "entry"),
+    )
+    parts = entries.select("status_entrega", "categoria", "pos", "entry", it.entry_parts(F.col("entry")).alias("parts"))
+    cols = parts.select(
+        "status_entrega", "categoria", "pos",
+        (strip_ws(F.col("entry")) != "").alias("real"),
+        *it.item_columns(F.col("entry"), F.col("parts")),
+    )
+    ok = F.col("valid") & F.col("real")
+    return cols.groupBy("status_entrega", "categoria").agg(
+        F.count_if(F.col("pos") == 0).alias("orders"),
+        F.coalesce(F.sum(F.when(ok, F.col("quantity").cast("bigint"))), F.lit(0)).cast("bigint").alias("units"),
+        F.round(F.coalesce(F.sum(F.when(ok, F.col("unit_price") * F.col("quantity"))), F.lit(0.0)), 2).alias("revenue"),
     )
 
 

@@ -136,3 +136,10 @@ COHORT_RETENTION_SQL = with_views(
     FROM p JOIN p s ON s.cohort = p.cohort AND s.months_since = 0""",
     "latest_order_state",
 )
+
+
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids that are probably the same person or company."""
+    from orderlake.operators.graph import customer_identity_clusters as clusters
+
+    return clusters(customer_roster_current(spark, tables_dir))

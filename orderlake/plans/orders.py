@@ -130,3 +130,13 @@ CONFLICTING_ORDER_VERSIONS_SQL = with_views(
     GROUP BY id_pedido, versions HAVING len(differing_fields) > 0""",
     "clean_orders",
 )
+
+
+def stratified_order_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible 1% sample of current orders in every status."""
+    from orderlake.operators.sampling import stratified_sample
+
+    cur = current(spark, tables_dir)
+    return stratified_sample(cur, "status_entrega", fraction, seed).select(
+        "id_pedido", "status_entrega", "categoria", "valor_frete"
+    )

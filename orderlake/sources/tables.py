@@ -22,9 +22,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin an input that has fewer partitions than the cluster has
+    task slots (a single large file with one row group, say), so the
+    line-by-line parsing after it runs in parallel. Inputs that already
+    have enough partitions, as any large table does, are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``export_file, line_no, line``: one row per physical line of an export."""
-    return read_table(spark, tables_dir, ORDER_EXPORT_LINES)
+    return spread_partitions(read_table(spark, tables_dir, ORDER_EXPORT_LINES))
 
 
 def export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
