@@ -242,3 +242,12 @@ def segment_freight_report(current: DataFrame, roster_current: DataFrame) -> Dat
         F.count(F.lit(1)).alias("customers"),
         F.when(F.sum("nn") > 0, F.round(F.sum("s"), 2)).alias("total_frete"),
     )
+
+
+def top_cities_per_category(current: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` delivery cities with the most delivered freight per category,
+    ties kept. The rank window runs over per-(category, city) totals."""
+    rows = delivered(current).where((F.col("cidade_entrega") != "") & is_finite(F.col("valor_frete")))
+    per = rows.groupBy("categoria", "cidade_entrega").agg(rounded_sum("valor_frete").alias("total_frete"))
+    w = Window.partitionBy("categoria").orderBy(F.desc("total_frete"))
+    return per.select("*", F.rank().over(w).alias("rank")).where(F.col("rank") <= k)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import customers as c
 from orderlake.plans.common import current
-from orderlake.plans.sqlbase import with_views
+from orderlake.plans.sqlbase import WS, with_views
 from orderlake.sources import tables
 
 
@@ -76,6 +76,11 @@ def segment_freight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.segment_freight_report(current(spark, tables_dir), customer_roster_current(spark, tables_dir))
 
 
+def top_cities_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three delivery cities with the most delivered freight per category."""
+    return c.top_cities_per_category(current(spark, tables_dir))
+
+
 _ROSTER_CURRENT = """
 SELECT customer_id, customer_name, home_city, state, segment, signup_date, updated_at, versions FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, customer_name DESC,
@@ -143,3 +148,63 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     from orderlake.operators.graph import customer_identity_clusters as clusters
 
     return clusters(customer_roster_current(spark, tables_dir))
+TOP_CITIES_PER_CATEGORY_SQL = with_views(
+    """SELECT categoria, cidade_entrega, total_frete, CAST(rank AS INTEGER) AS rank FROM (
+      SELECT *, rank() OVER (PARTITION BY categoria ORDER BY total_frete DESC) AS rank FROM (
+        SELECT categoria, cidade_entrega, round(sum(valor_frete), 2) AS total_frete FROM latest_order_state
+        WHERE status_entrega = 'entregue' AND cidade_entrega <> '' AND isfinite(valor_frete) GROUP BY 1, 2))
+    WHERE rank <= 3""",
+    "latest_order_state",
+)
+INACTIVE_CUSTOMERS_SQL = with_views(
+    """SELECT id_cliente, max(data_pedido) AS last_order_date,
+           CAST((SELECT max(data_pedido) FROM latest_order_state) - max(data_pedido) AS INTEGER) AS days_inactive,
+           count(*) AS orders
+    FROM latest_order_state GROUP BY 1
+    HAVING max(data_pedido) IS NOT NULL AND (SELECT max(data_pedido) FROM latest_order_state) - max(data_pedido) > 180""",
+    "latest_order_state",
+)
+TOP_CUSTOMERS_BY_FREIGHT_SQL = with_views(
+    """SELECT id_cliente, delivered_frete, CAST(rank AS INTEGER) AS rank FROM (
+      SELECT *, rank() OVER (ORDER BY delivered_frete DESC) AS rank FROM (
+        SELECT id_cliente, round(sum(valor_frete) FILTER (status_entrega = 'entregue'), 2) AS delivered_frete
+        FROM latest_order_state GROUP BY 1) WHERE isfinite(delivered_frete))
+    WHERE rank <= 10""",
+    "latest_order_state",
+)
+CUSTOMER_RFM_SCORES_SQL = with_views(
+    """WITH p AS (
+      SELECT id_cliente, CAST((SELECT max(data_pedido) FROM latest_order_state) - max(data_pedido) AS INTEGER) AS recency_days,
+             count(*) AS frequency, round(coalesce(sum(valor_frete) FILTER (isfinite(valor_frete)), 0), 2) AS monetary
+      FROM latest_order_state WHERE status_entrega = 'entregue' AND data_pedido IS NOT NULL GROUP BY 1),
+    m AS (SELECT count(*) AS m FROM p)
+    SELECT id_cliente, recency_days, frequency, monetary,
+      CAST(1 + floor(5 * (SELECT count(*) FROM p q WHERE q.recency_days > p.recency_days) / m) AS INTEGER) AS r_score,
+      CAST(1 + floor(5 * (SELECT count(*) FROM p q WHERE q.frequency < p.frequency) / m) AS INTEGER) AS f_score,
+      CAST(1 + floor(5 * (SELECT count(*) FROM p q WHERE q.monetary < p.monetary) / m) AS INTEGER) AS m_score
+    FROM p, m""",
+    "latest_order_state",
+)
+SEGMENT_FREIGHT_REPORT_SQL = with_views(
+    f"""SELECT coalesce(r.segment, 'unknown') AS segment, status_entrega, count(*) AS orders,
+           count(DISTINCT id_cliente) AS customers, round(sum(valor_frete), 2) AS total_frete
+    FROM latest_order_state o LEFT JOIN ({_ROSTER_CURRENT}) r ON upper(o.id_cliente) = r.customer_id
+    WHERE status_entrega IN ('entregue', 'cancelado') GROUP BY 1, 2""",
+    "latest_order_state",
+)
+CUSTOMER_NAME_MISMATCH_SQL = with_views(
+    f"""SELECT id_pedido, id_cliente, a AS order_name, b AS roster_name FROM (
+      SELECT o.id_pedido, o.id_cliente,
+             lower(regexp_replace(trim(o.nome_cliente, {WS}), '[' || {WS} || ']+', ' ', 'g')) AS a,
+             lower(regexp_replace(trim(r.customer_name, {WS}), '[' || {WS} || ']+', ' ', 'g')) AS b
+      FROM latest_order_state o JOIN ({_ROSTER_CURRENT}) r ON upper(o.id_cliente) = r.customer_id)
+    WHERE a <> b""",
+    "latest_order_state",
+)
+CUSTOMER_CITY_MOVES_SQL = f"""
+SELECT customer_id, version, from_city, to_city, valid_from AS moved_at FROM (
+  SELECT customer_id, version, lag(home_city) OVER (PARTITION BY customer_id ORDER BY version) AS from_city,
+         home_city AS to_city, valid_from
+  FROM ({CUSTOMER_ROSTER_HISTORY_SQL}))
+WHERE version > 1 AND from_city IS DISTINCT FROM to_city
+"""

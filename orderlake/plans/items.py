@@ -130,3 +130,22 @@ ORDER_VALUE_SUMMARY_SQL = _compose_items(
              sum(quantity) FILTER (valid) AS u, sum(unit_price * quantity) FILTER (valid) AS r
       FROM items GROUP BY 1, 2) x USING (export_file, line_no)"""
 )
+PRICE_OUTLIERS_SQL = _compose_items(
+    """SELECT export_file, line_no, item_no, c.product_id, unit_price, list_price, unit_price / list_price AS price_ratio
+    FROM items i JOIN product_catalog c ON upper(i.product_id) = upper(c.product_id)
+    WHERE valid AND (unit_price < list_price * 0.95 - 0.005 OR unit_price > list_price * 1.05 + 0.005)"""
+)
+TOP_PRODUCTS_BY_QUANTITY_SQL = _compose_items(
+    """SELECT category, product_id, product_name, quantity, CAST(rank AS INTEGER) AS rank FROM (
+      SELECT *, rank() OVER (PARTITION BY category ORDER BY quantity DESC) AS rank FROM (
+        SELECT c.category, c.product_id, c.product_name, sum(i.quantity) AS quantity
+        FROM items i JOIN product_catalog c ON upper(i.product_id) = upper(c.product_id)
+        WHERE valid AND status_entrega = 'entregue' GROUP BY 1, 2, 3))
+    WHERE rank <= 10"""
+)
+ITEM_CATEGORY_MISMATCH_SQL = _compose_items(
+    """SELECT export_file, line_no, id_pedido, categoria, list_sort(list_distinct(list(c.category))) AS item_categories
+    FROM items i JOIN product_catalog c ON upper(i.product_id) = upper(c.product_id)
+    WHERE valid GROUP BY 1, 2, 3, 4
+    HAVING bool_or(categoria = '' OR lower(trim(strip_accents(c.category))) <> lower(trim(strip_accents(categoria))))"""
+)
