@@ -16,14 +16,12 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     terminator is not a line.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("export_file"), F.col("value")
-    )
-    lines = files.select(
-        "export_file",
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("n"),
+        F.col("_metadata.file_path").alias("export_file"),
+        F.split(F.col("value"), "\n", -1).alias("lines"),
         F.col("value").endswith("\n").alias("ends_nl"),
     )
-    return lines.where(~(F.col("ends_nl") & (F.col("pos") == F.col("n") - 1))).select(
+    counted = files.select("export_file", "lines", "ends_nl", F.size("lines").alias("n"))
+    exploded = counted.select("export_file", "ends_nl", "n", F.posexplode("lines").alias("pos", "line"))
+    return exploded.where(~(F.col("ends_nl") & (F.col("pos") == F.col("n") - 1))).select(
         "export_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )

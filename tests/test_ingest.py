@@ -124,3 +124,23 @@ def test_strict_report_fails_on_empty_freight(lines, spark):
 def test_outcome_counts_sum_to_lines(lines):
     counts = ingest.outcome_counts_by_file(lines).collect()
     assert sum(r.lines for r in counts) == len(LINES)
+
+
+def test_stepwise_pipeline_equals_fused(lines):
+    from orderlake.operators import steps
+
+    fused = ingest.clean_orders(lines)
+    stepwise = steps.clean_orders_stepwise(lines)
+    assert fused.count() == stepwise.count()
+    assert fused.exceptAll(stepwise).count() == 0 and stepwise.exceptAll(fused).count() == 0
+
+
+def test_stepwise_pipeline_equals_fused_on_tables(spark, tables_dir, odd_dir):
+    from orderlake.operators import steps
+    from orderlake.sources.tables import export_lines
+
+    for folder in (tables_dir, odd_dir):
+        lines = export_lines(spark, folder)
+        a = ingest.clean_orders(lines)
+        b = steps.clean_orders_stepwise(lines)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
