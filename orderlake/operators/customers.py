@@ -15,6 +15,7 @@ from orderlake.functions.parse import is_finite
 from orderlake.functions.text import normalize_name
 from orderlake.operators.analytics import delivered, order_month
 from orderlake.operators.reports import CANCELLED, DELIVERED, rounded_sum
+from orderlake.session import ensure_checkpoint_dir
 
 ROSTER_COLUMNS = ("customer_id", "customer_name", "home_city", "state", "segment", "signup_date", "updated_at")
 # Order of a customer's versions: updated_at, then name, then city (NULL
@@ -111,12 +112,13 @@ def top_customers_by_freight(summary: DataFrame, k: int = 10) -> DataFrame:
 
 def _score(values: DataFrame, col: str, worse_is_larger: bool, n_customers) -> DataFrame:
     """``value -> score`` with score = 1 + floor(5 c / M), c = customers with a
-    strictly worse value. Computed over the histogram of distinct values."""
+    strictly worse value. Ranks come from the histogram of distinct values
+    with an exact, range-partitioned global rank (no single-task window)."""
+    from orderlake.operators.ranking import weight_before
+
     hist = values.groupBy(col).agg(F.count(F.lit(1)).alias("k"))
-    order = F.desc(col) if worse_is_larger else F.asc(col)
-    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    worse = F.coalesce(F.sum("k").over(w), F.lit(0))
-    return hist.select(col, (F.lit(1) + F.floor(worse * 5 / F.lit(n_customers))).cast("int").alias("score"))
+    worse = weight_before(hist, col, "k", descending=worse_is_larger)
+    return worse.select(col, (F.lit(1) + F.floor(F.col("before") * 5 / F.lit(n_customers))).cast("int").alias("score"))
 
 
 def customer_rfm_scores(current: DataFrame) -> DataFrame:
@@ -129,6 +131,9 @@ def customer_rfm_scores(current: DataFrame) -> DataFrame:
             "monetary"
         ),
     )
+    # used five times below: materialise it once in the shared folder
+    ensure_checkpoint_dir(current.sparkSession)
+    per_customer = per_customer.checkpoint()
     m = per_customer.select(F.count(F.lit(1))).scalar()
     r = _score(per_customer, "recency_days", True, m).withColumnRenamed("score", "r_score")
     f = _score(per_customer, "frequency", False, m).withColumnRenamed("score", "f_score")

@@ -19,6 +19,14 @@ def line_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.line_outcomes(export_lines(spark, tables_dir))
 
 
+def write_quarantine(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Write the rejected lines (text and reason) as a Parquet table
+    partitioned by reason; returns the table read back."""
+    rejected = ingest.quarantined_lines(export_lines(spark, tables_dir))
+    rejected.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path)
+
+
 def outcome_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file, lines kept and dropped for each reason."""
     return ingest.outcome_counts_by_file(export_lines(spark, tables_dir))

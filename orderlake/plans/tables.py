@@ -20,6 +20,15 @@ def write_clean_orders_partitioned(spark: SparkSession, tables_dir: str, table_p
     return t.write_clean_orders_partitioned(clean(spark, tables_dir), path)
 
 
+def publish_clean_orders(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
+    """Write the clean order table partitioned by export date (the table
+    that :func:`reprocess_export_window` repairs); returns it read back."""
+    from orderlake.sources import tables as src
+
+    t.write_clean_order_table(src.export_lines(spark, tables_dir), src.export_files(spark, tables_dir), table_path)
+    return spark.read.parquet(table_path)
+
+
 def reprocess_export_window(
     spark: SparkSession, tables_dir: str, table_path: str, start: dt.datetime, end: dt.datetime, staging_path: str
 ) -> DataFrame:

@@ -111,3 +111,14 @@ def test_report_plan_one_shuffle_no_python(spark, tables_dir, scratch_dir):
     assert optimized.count("csv") <= 1 or "regexp_extract_all" in optimized
     scan = report._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line:string>" in scan or "line:string" in scan
+
+
+def test_quarantine_and_clean_tables(spark, tables_dir, scratch_dir):
+    from orderlake.plans import ingest as ingest_plans
+
+    q = ingest_plans.write_quarantine(spark, tables_dir, scratch_dir + "/quarantine")
+    outcomes = ingest_plans.line_outcomes(spark, tables_dir)
+    assert q.count() == outcomes.where(F.col("outcome") != "kept").count()
+    assert q.where(F.col("line").isNull()).count() == 0
+    t = tables.publish_clean_orders(spark, tables_dir, scratch_dir + "/clean")
+    assert t.count() == clean(spark, tables_dir).count()

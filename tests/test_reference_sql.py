@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 
+import duckdb
 import pytest
 
 import orderlake.plans
@@ -25,13 +26,24 @@ def _pairs():
 PAIRS = _pairs()
 
 
+def check(spark, folder, job, sql):
+    """Both give the same rows, or both refuse (a statement may raise, as
+    the strict report does when a counted order has no freight)."""
+    try:
+        want = duckdb_result(folder, sql)
+    except duckdb.Error:
+        with pytest.raises(Exception):
+            spark_result(job(spark, folder))
+        return
+    problems = diff_frames(spark_result(job(spark, folder)), want)
+    assert not problems, problems
+
+
 @pytest.mark.parametrize("job,sql", PAIRS)
 def test_matches_reference_sql(spark, tables_dir, job, sql):
-    problems = diff_frames(spark_result(job(spark, tables_dir)), duckdb_result(tables_dir, sql))
-    assert not problems, problems
+    check(spark, tables_dir, job, sql)
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, job, sql):
-    problems = diff_frames(spark_result(job(spark, odd_dir)), duckdb_result(odd_dir, sql))
-    assert not problems, problems
+    check(spark, odd_dir, job, sql)
