@@ -165,24 +165,19 @@ def customer_order_gaps(current: DataFrame) -> DataFrame:
 def customer_running_freight(current: DataFrame) -> DataFrame:
     """Running delivered freight per customer, ordered by date then order id.
 
-    The total of earlier days comes from a window over customer-day sums;
-    the running part within a day from a window over that day's orders.
+    The running sum is range-partitioned on (customer, date, order), so the
+    wholesale customer's orders are summed by many tasks in parallel (see
+    :func:`orderlake.operators.ranking.sequence_within_key`).
     """
+    from orderlake.operators.ranking import sequence_within_key
+
     rows = (
         delivered(current)
         .where(F.col("data_pedido").isNotNull() & is_finite(F.col("valor_frete")))
         .select("id_cliente", "id_pedido", "data_pedido", "valor_frete")
     )
-    days = rows.groupBy("id_cliente", "data_pedido").agg(F.sum("valor_frete").alias("day_total"))
-    wd = Window.partitionBy("id_cliente").orderBy("data_pedido").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("id_cliente", "data_pedido", F.coalesce(F.sum("day_total").over(wd), F.lit(0.0)).alias("before"))
-    wi = Window.partitionBy("id_cliente", "data_pedido").orderBy("id_pedido").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    within = rows.select("*", F.sum("valor_frete").over(wi).alias("within"))
-    return within.join(days, ["id_cliente", "data_pedido"]).select(
-        "id_cliente", "id_pedido", "data_pedido", "valor_frete", (F.col("before") + F.col("within")).alias("running_frete")
-    )
+    seq = sequence_within_key(rows, "id_cliente", ["data_pedido", "id_pedido"], "id_pedido", running="valor_frete")
+    return seq.select("id_cliente", "id_pedido", "data_pedido", "valor_frete", F.col("running_total").alias("running_frete"))
 
 
 def cohort_retention(current: DataFrame) -> DataFrame:

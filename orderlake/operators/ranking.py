@@ -40,3 +40,66 @@ def weight_before(hist: DataFrame, value: str, weight: str, descending: bool = F
     local = Window.partitionBy("slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.select(value, "slice", F.coalesce(F.sum(weight).over(local), F.lit(0)).alias("local_before"))
     return within.join(offsets, "slice").select(value, (F.col("offset") + F.col("local_before")).alias("before"))
+
+
+def sequence_within_key(
+    rows: DataFrame,
+    key: str,
+    order_cols: list[str],
+    carry: str,
+    slices: int | None = None,
+    running: str | None = None,
+) -> DataFrame:
+    """``rows`` plus ``seq`` (1-based position of the row among the rows of
+    its ``key``, ordered by ``order_cols`` ascending with NULLs first) and
+    ``previous`` (``carry`` of the row before it, NULL for the first); with
+    ``running``, also ``running_total``: the sum of that column over the
+    key's rows up to and including this one.
+
+    Rows are range-partitioned on ``(key, order...)``, so a key holding a
+    large share of all rows is spread over several balanced slices instead
+    of one task. Inside a slice each key's rows are numbered by a window
+    over that slice only; per (slice, key) counts and last values, a table
+    with at most one row per slice for any key, give the offset and the
+    previous value at the start of every slice. The range-partitioned rows
+    are checkpointed so their slice numbers stay fixed for both passes.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = slices or max(spark.sparkContext.defaultParallelism, 1)
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    ranged = rows.repartitionByRange(n, F.col(key), *order).withColumn("slice", F.spark_partition_id()).checkpoint()
+    local = Window.partitionBy("slice", key).orderBy(*order)
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    run_col = F.col(running) if running else F.lit(0.0)
+    numbered = ranged.select(
+        "*",
+        F.row_number().over(local).alias("local_seq"),
+        F.lag(carry).over(local).alias("local_prev"),
+        F.sum(run_col).over(upto).alias("local_run"),
+    )
+    last_in_slice = F.max_by(F.col(carry), F.struct(*[F.col(c) for c in order_cols]))
+    stats = ranged.groupBy(key, "slice").agg(
+        F.count(F.lit(1)).alias("n"), last_in_slice.alias("last"), F.sum(run_col).alias("slice_sum")
+    )
+    across = Window.partitionBy(key).orderBy("slice")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    before = stats.select(
+        key,
+        "slice",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+        F.lag("last").over(across).alias("prev_slice_last"),
+        F.sum("slice_sum").over(earlier).alias("run_offset"),
+    )
+    out = numbered.join(before, [key, "slice"])
+    previous = F.when(F.col("local_seq") == 1, F.col("prev_slice_last")).otherwise(F.col("local_prev"))
+    extra = []
+    if running:
+        total = F.when(F.col("run_offset").isNull(), F.col("local_run")).otherwise(F.col("run_offset") + F.col("local_run"))
+        extra.append(total.alias("running_total"))
+    return out.select(
+        *[c for c in rows.columns],
+        (F.col("offset") + F.col("local_seq")).cast("int").alias("seq"),
+        previous.alias("previous"),
+        *extra,
+    )

@@ -8,7 +8,7 @@ manifest count as earliest), then file name, then line number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.ingest import ORDER_FIELDS
@@ -49,19 +49,23 @@ def latest_order_state(clean: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def order_status_history(clean: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every clean row numbered as a version of its order, with the status of
-    the version before it."""
-    rows = with_manifest_time(clean, manifest)
-    w = Window.partitionBy("id_pedido").orderBy(
-        F.col("exported_at").asc_nulls_first(), F.col("export_file"), F.col("line_no")
+    the version before it. Numbering is range-partitioned (see
+    :func:`orderlake.operators.ranking.sequence_within_key`), so an order with
+    a huge number of copies is spread over many tasks."""
+    from orderlake.operators.ranking import sequence_within_key
+
+    rows = with_manifest_time(clean, manifest).select(
+        "id_pedido", "export_file", "line_no", "exported_at", "status_entrega"
     )
-    return rows.select(
+    seq = sequence_within_key(rows, "id_pedido", list(VERSION_ORDER), "status_entrega")
+    return seq.select(
         "id_pedido",
-        F.row_number().over(w).alias("version"),
+        F.col("seq").alias("version"),
         "export_file",
         "line_no",
         "exported_at",
         "status_entrega",
-        F.lag("status_entrega").over(w).alias("previous_status"),
+        F.col("previous").alias("previous_status"),
     )
 
 

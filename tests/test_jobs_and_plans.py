@@ -122,3 +122,24 @@ def test_quarantine_and_clean_tables(spark, tables_dir, scratch_dir):
     assert q.where(F.col("line").isNull()).count() == 0
     t = tables.publish_clean_orders(spark, tables_dir, scratch_dir + "/clean")
     assert t.count() == clean(spark, tables_dir).count()
+
+
+def test_sequence_within_key_spreads_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from orderlake.operators.ranking import sequence_within_key
+
+    # one key holds most rows; ties in the first order column are broken by the second
+    rows = [("hot", i // 3, i, f"s{i % 4}") for i in range(300)] + [(f"k{i}", 0, i, f"s{i}") for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, a int, b int, s string")
+    got = sequence_within_key(df, "k", ["a", "b"], "s", slices=7, running="b")
+    w = Window.partitionBy("k").orderBy("a", "b")
+    want = df.select(
+        "*",
+        F.row_number().over(w).alias("seq"),
+        F.lag("s").over(w).alias("previous"),
+        F.sum("b").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("running_total"),
+    )
+    got_rows = sorted((r.k, r.a, r.b, r.s, r.seq, r.previous, float(r.running_total)) for r in got.collect())
+    want_rows = sorted((r.k, r.a, r.b, r.s, r.seq, r.previous, float(r.running_total)) for r in want.collect())
+    assert got_rows == want_rows
