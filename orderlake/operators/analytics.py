@@ -266,8 +266,9 @@ def approx_top_customers(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Customers holding at least ``share`` of clean rows.
 
     Per-customer counts are exact (partial aggregation makes the hot
-    customer one row per task); the total row count is a scalar subquery.
+    customer one row per task); the total is summed from those counts in a
+    scalar subquery, which reuses the same aggregation.
     """
-    total = clean.select(F.count(F.lit(1))).scalar()
     counts = clean.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("rows_estimate"))
+    total = counts.select(F.sum("rows_estimate")).scalar()
     return counts.where(F.col("rows_estimate") >= F.lit(share) * total)

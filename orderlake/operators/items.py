@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import items as it
 from orderlake.functions.text import remove_accents, strip_ws
 from orderlake.operators.reports import DELIVERED, rounded_sum
+from orderlake.session import ensure_checkpoint_dir
 
 
 def explode_order_items(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -189,18 +190,27 @@ def min_pair_support(n_orders: int, min_share: float = 0.00005) -> int:
     return max(2, math.ceil(min_share * n_orders))
 
 
-def frequent_product_pairs(sets: DataFrame, min_share: float = 0.00005) -> DataFrame:
+def basket_inputs(sets: DataFrame, min_share: float = 0.00005) -> tuple[DataFrame, DataFrame, int, int]:
+    """Materialise the product sets once (they feed several passes) and
+    return ``(sets, singles, n_orders, min_support)``; ``singles`` counts the
+    orders containing each product."""
+    ensure_checkpoint_dir(sets.sparkSession)
+    sets = sets.checkpoint()
+    n = sets.count()
+    singles = sets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("c"))
+    return sets, singles, n, min_pair_support(n, min_share)
+
+
+def frequent_product_pairs(sets: DataFrame, min_share: float = 0.00005, prepared=None) -> DataFrame:
     """Product pairs contained in at least max(2, ceil(min_share x N)) orders.
 
     A-priori pruning: only products that are frequent on their own can form a
     frequent pair, so each order's set is first cut to frequent products
-    (a join with the small frequent-product table). Pairs are generated
-    inside each order and counted with map-side partial aggregation, so the
-    shuffle carries distinct pairs per task, never the raw pair stream.
+    (a join with the frequent-product table). Pairs are generated inside
+    each order and counted with map-side partial aggregation, so the shuffle
+    carries distinct pairs per task, never the raw pair stream.
     """
-    n = sets.select(F.count(F.lit(1))).scalar()
-    minsup = F.greatest(F.lit(2), F.ceil(F.lit(min_share) * F.lit(n)))
-    singles = sets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("c"))
+    sets, singles, n, minsup = prepared or basket_inputs(sets, min_share)
     frequent = singles.where(F.col("c") >= minsup).select("product")
     exploded = sets.select("id_pedido", F.explode("products").alias("product"))
     pruned = exploded.join(frequent, "product").groupBy("id_pedido").agg(
@@ -223,9 +233,11 @@ def frequent_product_pairs(sets: DataFrame, min_share: float = 0.00005) -> DataF
     return counts.where(F.col("orders") >= minsup)
 
 
-def product_association_rules(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    n = sets.select(F.count(F.lit(1))).scalar()
-    singles = sets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("c"))
+def product_association_rules(sets: DataFrame, min_share: float = 0.00005) -> DataFrame:
+    """Both directions of every frequent pair, with support, confidence and lift."""
+    prepared = basket_inputs(sets, min_share)
+    sets, singles, n, _ = prepared
+    pairs = frequent_product_pairs(sets, min_share, prepared)
     both = pairs.select(F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "orders").unionByName(
         pairs.select(F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "orders")
     )

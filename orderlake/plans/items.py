@@ -68,8 +68,7 @@ def frequent_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase rules with support, confidence and lift from frequent pairs."""
-    sets = i.order_product_sets(current(spark, tables_dir))
-    return i.product_association_rules(sets, i.frequent_product_pairs(sets))
+    return i.product_association_rules(i.order_product_sets(current(spark, tables_dir)))
 
 
 ITEMS_SQL = """
