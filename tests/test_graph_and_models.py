@@ -63,7 +63,9 @@ def test_chain_of_links(spark):
     assert got == {"C1": ("C1", 3), "C2": ("C1", 3), "C3": ("C1", 3)}
 
 
-def test_roster_clusters_match_union_find(spark, tables_dir):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_roster_clusters_match_union_find(spark, data_root, folder_name):
+    tables_dir = f"{data_root}/{folder_name}"
     cur = customers.customer_roster_current(spark, tables_dir)
     rows = [r.asDict() for r in cur.select("customer_id", "customer_name", "home_city", "signup_date").collect()]
     by_name = {}
