@@ -20,7 +20,7 @@ from orderlake.functions.csvline import csv_fields
 from orderlake.functions.parse import parse_amount
 from orderlake.functions.parse import parse_order_date as to_order_date
 from orderlake.functions.text import BOM, clean_text, strip_ws
-from orderlake.operators.ingest import CLEAN_COLUMNS, ORDER_FIELDS
+from orderlake.operators.ingest import CLEAN_COLUMNS
 
 # Header names of the export files, in field order.
 EXPORT_HEADER = (
@@ -116,5 +116,3 @@ def clean_orders_stepwise(lines: DataFrame) -> DataFrame:
         .transform(drop_invalid_rows)
     )
 
-
-assert tuple(n.lower() for n in EXPORT_HEADER) == ORDER_FIELDS

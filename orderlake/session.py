@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,8 +49,3 @@ def stable_table_dir(spark: SparkSession, job: str, *keys: str) -> str:
     the same on every run, so reruns replace rather than add."""
     digest = hashlib.sha1("|".join(keys).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/orderlake/{job}/{digest}"
-
-
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new folder below the shared folder for one run of ``job``."""
-    return f"{shared_dir(spark)}/orderlake/{job}/run-{uuid.uuid4().hex}"

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 LINES_SCHEMA = "export_file string, line_no bigint, line string"
 
@@ -21,7 +21,9 @@ def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}"
 
 
-def run_available(query: StreamingQuery) -> StreamingQuery:
-    """Wait for a query started with ``availableNow`` to drain its input."""
-    query.awaitTermination()
-    return query
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -19,15 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.parse import is_finite
 from orderlake.operators.ingest import CLEAN_COLUMNS, clean_orders
 from orderlake.operators.reports import DELIVERED
-from orderlake.streaming.common import batch_path, read_landing
+from orderlake.streaming.common import batch_path, read_if_present, read_landing
 
 
 def _watermark(spark: SparkSession, marks_dir: str, batch_id: int, delay_days: int):
     """Latest order date of batches before ``batch_id`` minus the delay, or
     None before the first dated batch."""
-    try:
-        marks = spark.read.parquet(marks_dir)
-    except Exception:
+    marks = read_if_present(spark, marks_dir)
+    if marks is None:
         return None
     latest = marks.where(F.col("batch_id") < batch_id).select(F.max("max_date")).scalar()
     if latest is None:

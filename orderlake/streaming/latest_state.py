@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.ingest import ORDER_FIELDS, clean_orders
 from orderlake.operators.versions import CURRENT_COLUMNS, VERSION_ORDER
-from orderlake.streaming.common import batch_path, read_landing
+from orderlake.streaming.common import batch_path, read_if_present, read_landing
 
 
 def start_latest_state(
@@ -33,6 +33,10 @@ def start_latest_state(
     orders are rewritten: their unchanged rows are carried over, the changed
     ones replaced. The rewrite is staged below ``staging_dir`` first (a
     folder per batch), so a replayed batch recomputes the same buckets.
+
+    The state holds one entry per order ever seen; for large inputs use the
+    RocksDB state store (``spark.sql.streaming.stateStore.providerClass =
+    org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``).
     """
     times = manifest.select("export_file", "exported_at")
     rows = clean_orders(read_landing(spark, landing_dir, max_files_per_trigger)).join(times, "export_file", "left")
@@ -49,10 +53,7 @@ def start_latest_state(
         ).withColumn("bucket", bucket)
         changed = changed.persist()
         touched = changed.select("bucket").distinct()
-        try:
-            existing = spark.read.parquet(table_dir)
-        except Exception:
-            existing = None
+        existing = read_if_present(spark, table_dir)
         if existing is not None:
             carried = existing.join(touched, "bucket", "left_semi").join(changed.select("id_pedido"), "id_pedido", "left_anti")
             merged = carried.select(*CURRENT_COLUMNS, "bucket").unionByName(changed.select(*CURRENT_COLUMNS, "bucket"))

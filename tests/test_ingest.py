@@ -144,3 +144,9 @@ def test_stepwise_pipeline_equals_fused_on_tables(spark, tables_dir, odd_dir):
         a = ingest.clean_orders(lines)
         b = steps.clean_orders_stepwise(lines)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_export_header_names_are_the_order_fields():
+    from orderlake.operators import steps
+
+    assert tuple(n.lower() for n in steps.EXPORT_HEADER) == ingest.ORDER_FIELDS
