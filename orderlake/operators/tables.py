@@ -56,7 +56,8 @@ def reprocess_export_window(
     Only the export-date partitions that hold window files are touched: the
     rows of other files in them are carried over, the window files' rows
     are recomputed, the result is staged at ``staging_path`` (a folder this
-    run creates) and then written over those partitions. Reruns give the
+    run creates) and then written over those partitions; a partition left
+    with no rows at all is overwritten with an empty table. Reruns give the
     same table.
     """
     window = export_dates(manifest).where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
@@ -71,4 +72,14 @@ def reprocess_export_window(
     merged.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     write_parquet_table(staged, table_path, partition_by=("export_date",))
+    # Dates whose rows all belonged to window files that now have no clean
+    # rows: dynamic overwrite writes nothing there, so empty them explicitly.
+    # There is at most one per day of the window.
+    emptied = dates.join(staged.select("export_date").distinct(), "export_date", "left_anti").where(
+        F.col("export_date").isNotNull()
+    )
+    empty = staged.limit(0).drop("export_date")
+    for row in emptied.collect():
+        empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/export_date={row.export_date.isoformat()}")
+    spark.catalog.refreshByPath(table_path)
     return spark.read.parquet(table_path).join(files, "export_file", "left_semi").select(*CLEAN_COLUMNS)

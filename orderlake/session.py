@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -28,11 +29,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need a durable table without being given a path (and the
     lineage cuts of iterative jobs) write below it; it must be on storage
-    every executor can reach.
+    every executor can reach. When it is unset and Spark runs in local mode,
+    where the machine's own disk is the shared storage, a new local folder
+    is made and recorded in the setting; on a cluster it must be set.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
+        base = tempfile.mkdtemp(prefix="orderlake-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 

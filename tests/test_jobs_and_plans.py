@@ -84,7 +84,16 @@ def test_backfill_replaces_only_window_files(spark, tables_dir, scratch_dir):
     lo, hi = manifest.select(F.min("exported_at"), F.max("exported_at")).first()
     window = manifest.where((F.col("exported_at") >= lo) & (F.col("exported_at") < hi)).select("export_file")
     stale = spark.read.parquet(path).join(window, "export_file", "left_semi").withColumn("status_entrega", F.lit("x"))
+    # made-up rows for a listed file that delivered no lines: they must vanish
+    undelivered = manifest.join(lines.select("export_file").distinct(), "export_file", "left_anti").where(
+        (F.col("exported_at") >= lo) & (F.col("exported_at") < hi)
+    )
+    ghost = stale.limit(3).drop("export_file", "export_date").crossJoin(
+        undelivered.select("export_file", F.to_date("exported_at").alias("export_date")).limit(1)
+    )
+    stale = stale.unionByName(ghost)
     stale.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_date").parquet(path)
+    assert spark.read.parquet(path).join(undelivered, "export_file", "left_semi").count() > 0
     got = tables.reprocess_export_window(spark, tables_dir, path, lo, hi, scratch_dir + "/stage1")
     expected = ingest.clean_orders(lines.join(window, "export_file", "left_semi"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
