@@ -26,11 +26,23 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inner, tail)).otherwise(field)
 
 
-def csv_fields(line: Column) -> Column:
-    """``array<string>`` of the line's fields, quotes removed.
+def raw_fields(line: Column) -> Column:
+    """``array<string>`` of the line's fields as written (quotes still in
+    place). Lines without any quote take the fast path of a plain split on
+    commas. The number of fields is its size."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_RE), 1)
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
+
 
-    Lines without any quote take the fast path of a plain split on commas.
-    """
+def field(raw: Column, i: int) -> Column:
+    """Field ``i`` (0-based) of a :func:`raw_fields` array with its quotes
+    removed; NULL when the line has fewer fields. Plain expressions only,
+    so it stays inside whole-stage code generation."""
+    return _unquote(F.get(raw, i))
+
+
+def csv_fields(line: Column) -> Column:
+    """``array<string>`` of all the line's fields, quotes removed."""
     quoted = F.transform(
         F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_RE), 1), _unquote
     )

@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.csvline import csv_fields
+from orderlake.functions.csvline import field as csv_field
+from orderlake.functions.csvline import raw_fields
 from orderlake.functions.parse import parse_amount, parse_order_date
 from orderlake.functions.text import BOM, clean_text, strip_ws
 
@@ -54,17 +55,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     does not use a field never normalises it.
     """
     line = F.coalesce(F.col("line"), F.lit(""))
-    split = lines.select(
+    fields = lines.select("export_file", "line_no", line.alias("text"), raw_fields(line).alias("parts"))
+    split = fields.select(
         "export_file",
         "line_no",
-        F.inline(F.array(F.struct(line.alias("line"), csv_fields(line).alias("f")))),
+        F.inline(F.array(F.struct(F.col("text").alias("line"), F.col("parts").alias("f")))),
     )
     f = F.col("f")
 
     def field(i: int):
-        return clean_text(F.coalesce(F.get(f, i), F.lit("")))
+        return clean_text(F.coalesce(csv_field(f, i), F.lit("")))
 
-    first = F.regexp_replace(strip_ws(F.coalesce(F.get(f, 0), F.lit(""))), "^" + BOM, "")
+    first = F.regexp_replace(strip_ws(F.coalesce(csv_field(f, 0), F.lit(""))), "^" + BOM, "")
     checks = split.select(
         "export_file",
         "line_no",
