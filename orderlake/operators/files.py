@@ -67,3 +67,31 @@ def resent_export_files(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("same"))
     )
     return matched.where(F.col("same") == F.col("lines")).select("file_a", "file_b", "lines")
+
+
+def sender_quality_report(outcomes: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per sales channel and sending system: files, lines, the share of
+    lines kept, and rejected lines by reason. Files missing from the
+    manifest are reported under channel and sender ``unknown``.
+
+    Outcomes are first counted per file (one small row per file and
+    reason), then joined to the manifest, so the join never sees lines.
+    """
+    per_file = outcomes.groupBy("export_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("kept", "blank", "header", "short", "bad_date", "bad_amount")],
+    )
+    senders = manifest.select("export_file", "channel", "sender")
+    joined = per_file.join(senders, "export_file", "left")
+    unknown = F.lit("unknown")
+    return (
+        joined.groupBy(F.coalesce("channel", unknown).alias("channel"), F.coalesce("sender", unknown).alias("sender"))
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("lines").alias("lines"),
+            F.sum("kept").alias("kept"),
+            *[F.sum(o).alias(o) for o in ("blank", "header", "short", "bad_date", "bad_amount")],
+        )
+        .select("channel", "sender", "files", "lines", "kept", (F.col("kept") / F.col("lines")).alias("kept_share"),
+                "blank", "header", "short", "bad_date", "bad_amount")
+    )

@@ -25,6 +25,23 @@ def resent_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.resent_export_files(tables.export_lines(spark, tables_dir))
 
 
+def sender_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and sender: files, lines, kept share and rejects by reason."""
+    outcomes = ingest.line_outcomes(tables.export_lines(spark, tables_dir))
+    return files.sender_quality_report(outcomes, tables.export_files(spark, tables_dir))
+
+
+SENDER_QUALITY_REPORT_SQL = with_views(
+    """SELECT coalesce(m.channel, 'unknown') AS channel, coalesce(m.sender, 'unknown') AS sender,
+           count(DISTINCT c.export_file) AS files, count(*) AS lines,
+           count(*) FILTER (outcome = 'kept') AS kept,
+           count(*) FILTER (outcome = 'kept') / count(*) AS kept_share,
+           count(*) FILTER (outcome = 'blank') AS blank, count(*) FILTER (outcome = 'header') AS header,
+           count(*) FILTER (outcome = 'short') AS short, count(*) FILTER (outcome = 'bad_date') AS bad_date,
+           count(*) FILTER (outcome = 'bad_amount') AS bad_amount
+    FROM classified_lines c LEFT JOIN export_files m USING (export_file) GROUP BY 1, 2""",
+    "classified_lines",
+)
 EXPORT_FILE_RECONCILIATION_SQL = """
 SELECT coalesce(m.export_file, l.export_file) AS export_file, m.export_file IS NOT NULL AS in_manifest,
        l.export_file IS NOT NULL AS delivered, coalesce(l.n, 0) AS lines, m.channel,
