@@ -85,8 +85,10 @@ def latest_order_date(current: DataFrame):
     return current.select(F.max("data_pedido")).scalar()
 
 
-def inactive_customers(summary: DataFrame, current: DataFrame, days: int = 180) -> DataFrame:
-    d = latest_order_date(current)
+def inactive_customers(summary: DataFrame, days: int = 180) -> DataFrame:
+    """Customers whose last order is more than ``days`` before the latest
+    order date of all current orders (the largest last order date)."""
+    d = summary.select(F.max("last_order_date")).scalar()
     inactive = F.datediff(F.lit(d), F.col("last_order_date"))
     return (
         summary.where(F.col("last_order_date").isNotNull())

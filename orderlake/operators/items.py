@@ -160,17 +160,18 @@ def freight_per_kg_by_category(current: DataFrame, catalog: DataFrame) -> DataFr
     a catalog weight."""
     orders = current.where((F.col("status_entrega") == DELIVERED) & is_finite(F.col("valor_frete")))
     items = orders.select(
-        "id_pedido", F.inline(F.filter(it.parse_items(F.col("itens_pedido")), lambda x: x["valid"]))
+        "id_pedido", "categoria", "valor_frete",
+        F.inline(F.filter(it.parse_items(F.col("itens_pedido")), lambda x: x["valid"])),
     ).withColumn("product_key", F.upper(F.col("product_id")))
     weights = catalog_keyed(catalog).select("product_key", "weight_kg")
-    per_order = items.join(weights, "product_key", "left").groupBy("id_pedido").agg(
+    # category and freight ride along as grouping keys (they are fixed per
+    # order), so one aggregation yields the per-order rows without a join back
+    per_order = items.join(weights, "product_key", "left").groupBy("id_pedido", "categoria", "valor_frete").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count("weight_kg").alias("n_weighed"),
         F.sum(F.col("quantity") * F.col("weight_kg")).alias("kg"),
     )
-    counted = per_order.where(F.col("n_items") == F.col("n_weighed")).join(
-        orders.select("id_pedido", "categoria", "valor_frete"), "id_pedido"
-    )
+    counted = per_order.where(F.col("n_items") == F.col("n_weighed"))
     return counted.groupBy("categoria").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("valor_frete").alias("total_frete"), F.sum("kg").alias("total_kg")
     ).select("categoria", "orders", "total_frete", "total_kg", (F.col("total_frete") / F.col("total_kg")).alias("frete_per_kg"))

@@ -32,8 +32,7 @@ def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inactive_customers(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
     """Customers without an order for more than ``days`` before the data ends."""
-    cur = current(spark, tables_dir)
-    return c.inactive_customers(c.customer_order_summary(cur), cur, days)
+    return c.inactive_customers(c.customer_order_summary(current(spark, tables_dir)), days)
 
 
 def top_customers_by_freight(spark: SparkSession, tables_dir: str) -> DataFrame:
