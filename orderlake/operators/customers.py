@@ -38,34 +38,45 @@ def customer_roster_current(roster: DataFrame) -> DataFrame:
     )
 
 
+def roster_versions(roster: DataFrame) -> DataFrame:
+    """Distinct roster rows with ``seq`` (version number in version order)
+    and ``previous`` (the home city of the version before). Numbered with a
+    range-partitioned sequence, so a customer with very many versions is
+    spread over several tasks."""
+    from orderlake.operators.ranking import sequence_within_key
+
+    return sequence_within_key(roster_distinct_rows(roster), "customer_id", list(ROSTER_VERSION_ORDER), "home_city")
+
+
 def customer_roster_history(roster: DataFrame) -> DataFrame:
-    """Distinct roster rows as validity intervals per customer."""
-    rows = roster_distinct_rows(roster)
-    w = Window.partitionBy("customer_id").orderBy(
-        *[F.col(c).asc_nulls_first() for c in ROSTER_VERSION_ORDER]
-    )
-    nxt = F.lead("updated_at").over(w)
-    return rows.select(
+    """Distinct roster rows as validity intervals per customer: a version is
+    valid from its ``updated_at`` until the next version's."""
+    versions = roster_versions(roster)
+    following = versions.select("customer_id", (F.col("seq") - 1).alias("seq"), F.col("updated_at").alias("valid_to"))
+    return versions.join(following, ["customer_id", "seq"], "left").select(
         "customer_id",
-        F.row_number().over(w).alias("version"),
+        F.col("seq").alias("version"),
         "customer_name",
         "home_city",
         "state",
         "segment",
         F.col("updated_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
-def customer_city_moves(history: DataFrame) -> DataFrame:
-    w = Window.partitionBy("customer_id").orderBy("version")
-    prev = F.lag("home_city").over(w)
-    rows = history.select(
-        "customer_id", "version", prev.alias("from_city"), F.col("home_city").alias("to_city"),
-        F.col("valid_from").alias("moved_at"),
+def customer_city_moves(roster: DataFrame) -> DataFrame:
+    """Versions whose home city differs from the version before (NULL differs
+    from any city; two NULLs are equal)."""
+    versions = roster_versions(roster)
+    return versions.where((F.col("seq") > 1) & ~F.col("previous").eqNullSafe(F.col("home_city"))).select(
+        "customer_id",
+        F.col("seq").alias("version"),
+        F.col("previous").alias("from_city"),
+        F.col("home_city").alias("to_city"),
+        F.col("updated_at").alias("moved_at"),
     )
-    return rows.where((F.col("version") > 1) & ~F.col("from_city").eqNullSafe(F.col("to_city")))
 
 
 def customer_order_summary(current: DataFrame) -> DataFrame:

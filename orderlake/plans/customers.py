@@ -22,7 +22,7 @@ def customer_roster_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_city_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home-city changes between roster versions."""
-    return c.customer_city_moves(customer_roster_history(spark, tables_dir))
+    return c.customer_city_moves(tables.customer_roster(spark, tables_dir))
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
