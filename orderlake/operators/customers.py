@@ -1,9 +1,11 @@
 """Customer-level jobs: roster versions and per-customer order metrics.
 
 One wholesale customer can hold a large share of all orders, so nothing
-here runs a window over all orders of a customer. Windows run over
-per-customer-per-day aggregates (bounded by the calendar), or over a
-histogram of distinct values.
+here runs a window over all orders of a customer. Per-customer sequences
+(roster versions, running totals) are range-partitioned so one customer
+spans several tasks; the remaining windows run over per-customer-per-day
+aggregates (bounded by the calendar), per-category tables, or the few rows
+of a top-k; global ranks use a range-partitioned histogram.
 """
 
 from __future__ import annotations
