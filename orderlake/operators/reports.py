@@ -1,7 +1,7 @@
 """Freight totals per category for cancelled and delivered orders.
 
-The original job filtered the clean orders twice (cancelled, delivered),
-summed each branch and concatenated the results. Here both totals come out
+Written as two branches (filter cancelled and delivered, sum each,
+concatenate) the report scans and shuffles twice. Here both totals come out
 of a single aggregation keyed by ``(status_entrega, categoria)``: one scan,
 one shuffle, partial sums on the map side so a hot category costs one row
 per task.
@@ -61,7 +61,7 @@ def freight_report(orders: DataFrame, include_status: bool = False) -> DataFrame
     """Total freight per category for cancelled and for delivered orders.
 
     Without the status column a category may appear twice, once per status,
-    exactly like the original two-column report.
+    exactly as in the two-column report file.
     """
     by_status = freight_report_by_status(orders)
     return by_status if include_status else by_status.select("categoria", "total_frete")

@@ -87,7 +87,7 @@ def sum_delivered_freight(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both per-status totals concatenated (the original two-branch plan)."""
+    """Both per-status totals concatenated: the report in its two-branch form."""
     return reports.union_totals(sum_cancelled_freight(spark, tables_dir), sum_delivered_freight(spark, tables_dir))
 
 

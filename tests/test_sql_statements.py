@@ -40,10 +40,10 @@ def check(spark, folder, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
-def test_matches_reference_sql(spark, tables_dir, job, sql):
+def test_matches_sql_statement(spark, tables_dir, job, sql):
     check(spark, tables_dir, job, sql)
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, job, sql):
+def test_matches_sql_statement_on_odd_tables(spark, odd_dir, job, sql):
     check(spark, odd_dir, job, sql)
