@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import items as i
 from orderlake.operators.reports import DELIVERED
 from orderlake.plans.common import clean, current
-from orderlake.plans.sqlbase import with_views
+from orderlake.plans.sqlbase import WS, with_views
 from orderlake.sources import tables
 
 
@@ -91,11 +91,8 @@ FROM (
 
 
 def _compose_items(body: str) -> str:
-    from orderlake.plans.sqlbase import WS
-
-    base = with_views("SELECT 1", "clean_orders")
-    ctes = base[len("WITH "): base.rindex("\nSELECT 1")]
-    return f"WITH {ctes},\nitems AS ({ITEMS_SQL.replace('{WS}', WS)})\n{body}"
+    """``body`` over the clean orders and their items (view ``items``)."""
+    return with_views(f"WITH items AS ({ITEMS_SQL.replace('{WS}', WS)})\n{body}", "clean_orders")
 
 
 EXPLODE_ORDER_ITEMS_SQL = _compose_items(
