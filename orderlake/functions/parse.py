@@ -35,3 +35,8 @@ def parse_amount(text: Column) -> Column:
 def is_finite(col: Column) -> Column:
     """True for a non-null, non-NaN, non-infinite double."""
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

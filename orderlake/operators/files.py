@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.parse import utc_date
 from orderlake.operators.ingest import KEPT
 
 
@@ -28,7 +29,7 @@ def export_volume_by_day(outcomes: DataFrame, manifest: DataFrame) -> DataFrame:
     per_file = outcomes.groupBy("export_file").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("outcome") == KEPT).alias("kept")
     )
-    listed = manifest.select("export_file", "channel", F.to_date("exported_at").alias("export_date"))
+    listed = manifest.select("export_file", "channel", utc_date(F.col("exported_at")).alias("export_date"))
     return per_file.join(listed, "export_file").groupBy("export_date", "channel").agg(
         F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"), F.sum("kept").alias("kept")
     )

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.parse import utc_date
 from orderlake.operators.ingest import CLEAN_COLUMNS, clean_orders
 from orderlake.sources.sinks import write_parquet_table
 
@@ -31,7 +32,7 @@ def write_clean_orders_partitioned(clean: DataFrame, table_path: str) -> DataFra
 
 
 def export_dates(manifest: DataFrame) -> DataFrame:
-    return manifest.select("export_file", "exported_at", F.to_date("exported_at").alias("export_date"))
+    return manifest.select("export_file", "exported_at", utc_date(F.col("exported_at")).alias("export_date"))
 
 
 def write_clean_order_table(lines: DataFrame, manifest: DataFrame, table_path: str) -> None:

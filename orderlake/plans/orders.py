@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.parse import utc_date
 from orderlake.operators import analytics, ingest, versions
 from orderlake.operators.reports import CANCELLED, DELIVERED, rounded_sum
 from orderlake.plans.common import clean, current
@@ -55,7 +56,7 @@ def late_exports(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFr
     """Clean rows exported more than ``days`` after the order date."""
     times = tables.export_files(spark, tables_dir).select("export_file", "exported_at")
     rows = clean(spark, tables_dir).where(F.col("data_pedido").isNotNull()).join(times, "export_file")
-    lag = F.datediff(F.to_date(F.col("exported_at")), F.col("data_pedido"))
+    lag = F.datediff(utc_date(F.col("exported_at")), F.col("data_pedido"))
     return rows.select("export_file", "line_no", "id_pedido", "data_pedido", "exported_at", lag.alias("lag_days")).where(
         F.col("lag_days") > days
     )

@@ -152,3 +152,16 @@ def test_sequence_within_key_spreads_a_hot_key(spark):
     got_rows = sorted((r.k, r.a, r.b, r.s, r.seq, r.previous, float(r.running_total)) for r in got.collect())
     want_rows = sorted((r.k, r.a, r.b, r.s, r.seq, r.previous, float(r.running_total)) for r in want.collect())
     assert got_rows == want_rows
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from orderlake.functions.parse import utc_date
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        # 01:30 UTC on 2 March is still 1 March in Sao Paulo
+        df = spark.sql("SELECT TIMESTAMP '2025-03-02 01:30:00 UTC' AS ts")
+        assert str(df.select(utc_date(F.col("ts")).alias("d")).first().d) == "2025-03-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
