@@ -1,18 +1,21 @@
 """Daily delivered freight per category from streamed exports, with orders
 that arrive too far behind event time set aside.
 
-Files arrive one per micro-batch. Before a file, the watermark is the
-latest order date among the clean rows of all earlier files minus the
-allowed delay; delivered rows dated before it are late. Late rows go to a
-side table; the others are summed per (date, category). All three outputs
-(partial sums, late rows, the per-batch latest date) are written under the
-batch id, so replays replace their own output and a restart continues from
-the checkpoint.
+Files arrive in manifest order (export time, files missing from the
+manifest last, ties by name). Before a file, the watermark is the latest
+order date among the clean rows of all earlier files minus the allowed
+delay; delivered rows dated before it are late. A micro-batch may hold many
+files: each file's watermark combines the latest date of earlier batches
+with the latest dates of the files before it in the same batch. Late rows
+go to a side table; the others are summed per (date, category). All three
+outputs (partial sums, late rows, the per-batch latest date) are written
+under the batch id, so replays replace their own output and a restart
+continues from the checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,37 +25,44 @@ from orderlake.operators.reports import DELIVERED
 from orderlake.streaming.common import batch_path, read_if_present, read_landing
 
 
-def _watermark(spark: SparkSession, marks_dir: str, batch_id: int, delay_days: int):
-    """Latest order date of batches before ``batch_id`` minus the delay, or
-    None before the first dated batch."""
+def _latest_before(spark: SparkSession, marks_dir: str, batch_id: int):
+    """Latest order date of the batches before ``batch_id`` (None before the
+    first dated batch); one small row per batch."""
     marks = read_if_present(spark, marks_dir)
     if marks is None:
         return None
-    latest = marks.where(F.col("batch_id") < batch_id).select(F.max("max_date")).scalar()
-    if latest is None:
-        return None
-    return spark.range(1).select(F.date_sub(F.lit(latest), delay_days)).first()[0]
+    return marks.where(F.col("batch_id") < batch_id).select(F.max("max_date")).first()[0]
 
 
 def start_daily_freight_late_data(
     spark: SparkSession,
     landing_dir: str,
+    manifest: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     delay_days: int = 30,
     available_now: bool = True,
+    max_files_per_trigger: int = 64,
 ) -> StreamingQuery:
     """Start the stream; outputs live below ``out_dir`` (``sums``, ``late``,
-    ``marks``)."""
+    ``marks``). ``manifest`` gives the export times that order the files."""
     sums_dir, late_dir, marks_dir = (f"{out_dir.rstrip('/')}/{n}" for n in ("sums", "late", "marks"))
+    times = manifest.select("export_file", "exported_at")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = clean_orders(batch).persist()
-        wm = _watermark(spark, marks_dir, batch_id, delay_days)
+        before = _latest_before(spark, marks_dir, batch_id)
+        per_file = rows.groupBy("export_file").agg(F.max("data_pedido").alias("file_max")).join(times, "export_file", "left")
+        in_order = Window.orderBy(F.col("exported_at").asc_nulls_last(), F.col("export_file")).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        earlier = F.max("file_max").over(in_order)
+        latest = F.greatest(earlier, F.lit(before).cast("date")) if before is not None else earlier
+        marks = per_file.select("export_file", F.date_sub(latest, delay_days).alias("watermark"))
         eligible = rows.where(
             (F.col("status_entrega") == DELIVERED) & F.col("data_pedido").isNotNull() & is_finite(F.col("valor_frete"))
-        )
-        late_flag = F.col("data_pedido") < F.lit(wm) if wm is not None else F.lit(False)
+        ).join(marks, "export_file")
+        late_flag = F.coalesce(F.col("data_pedido") < F.col("watermark"), F.lit(False))
         eligible.where(late_flag).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(batch_path(late_dir, batch_id))
         eligible.where(~late_flag).groupBy("data_pedido", "categoria").agg(
             F.count(F.lit(1)).alias("orders"), F.sum("valor_frete").alias("sum_frete")
@@ -61,7 +71,7 @@ def start_daily_freight_late_data(
         rows.unpersist()
 
     writer = (
-        read_landing(spark, landing_dir, max_files_per_trigger=1)
+        read_landing(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
     )

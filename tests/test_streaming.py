@@ -153,11 +153,15 @@ def brute_late(spark, delay=30):
     return {k: (n, round(s, 2)) for k, (n, s) in sums.items()}, sorted(late)
 
 
-def test_stream_late_data(spark, scratch_dir):
+@pytest.mark.parametrize("files_per_batch", [1, 2, 4])
+def test_stream_late_data(spark, scratch_dir, files_per_batch):
     landing = scratch_dir + "/landing"
     order = sorted(EXPORTED, key=lambda f: (EXPORTED[f], f)) + ["d.csv"]
+    m = manifest(spark)
     two_runs(
-        lambda: late_data.start_daily_freight_late_data(spark, landing, scratch_dir + "/out", scratch_dir + "/ckpt"),
+        lambda: late_data.start_daily_freight_late_data(
+            spark, landing, m, scratch_dir + "/out", scratch_dir + "/ckpt", max_files_per_trigger=files_per_batch
+        ),
         landing,
         order,
     )
