@@ -165,3 +165,34 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert str(df.select(utc_date(F.col("ts")).alias("d")).first().d) == "2025-03-02"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_scan_text_lines_numbers_lines_exactly(spark, scratch_dir):
+    from orderlake.sources.text_files import scan_text_lines
+
+    # made-up export files: with and without a final newline, CRLF, blank lines
+    files = {
+        "a.csv": "h\n1,x\n\n2,y\n",
+        "b.csv": "h\r\n1,x\r\n2,y",
+        "c.csv": "\n\nonly\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    got = sorted((r.export_file.rsplit("/", 1)[-1], r.line_no, r.line) for r in scan_text_lines(spark, scratch_dir).collect())
+    want = []
+    for name, text in files.items():
+        parts = text.split("\n")
+        if text.endswith("\n"):
+            parts = parts[:-1]
+        want += [(name, i + 1, line) for i, line in enumerate(parts)]
+    assert got == sorted(want)
+
+
+def test_spread_leaves_partitioned_inputs_alone(spark, tables_dir, scratch_dir):
+    many = scratch_dir + "/many"
+    spark.read.parquet(src.table_path(tables_dir, src.ORDER_EXPORT_LINES)).repartition(24).write.parquet(many)
+    df = spark.read.parquet(many)
+    assert src.spread_partitions(df) is df
+    single = spark.read.parquet(src.table_path(tables_dir, src.ORDER_EXPORT_LINES)).coalesce(1)
+    assert src.spread_partitions(single).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
