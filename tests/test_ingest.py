@@ -150,3 +150,21 @@ def test_export_header_names_are_the_order_fields():
     from orderlake.operators import steps
 
     assert tuple(n.lower() for n in steps.EXPORT_HEADER) == ingest.ORDER_FIELDS
+
+
+def test_report_survives_reordering_repartitioning_and_extra_headers(spark, tables_dir):
+    from orderlake.sources.tables import export_lines
+
+    lines = export_lines(spark, tables_dir)
+    base = {(r.status_entrega, r.categoria): r.total_frete for r in reports.freight_report(ingest.clean_orders(lines), include_status=True).collect()}
+    shuffled = lines.repartition(13, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
+    # made-up header lines, in the casing and padding variants senders use
+    headers = spark.createDataFrame(
+        [("extra.csv", i, h) for i, h in enumerate([HEADER, " id_pedido ,x", "﻿ID_PEDIDO", '"ID_Pedido",a,b,c,d,e,f,g,h'])],
+        "export_file string, line_no bigint, line string",
+    )
+    for variant in (shuffled, shuffled.unionByName(headers)):
+        got = {(r.status_entrega, r.categoria): r.total_frete for r in reports.freight_report(ingest.clean_orders(variant), include_status=True).collect()}
+        assert got.keys() == base.keys()
+        for k in base:
+            assert got[k] == pytest.approx(base[k], abs=0.011)
