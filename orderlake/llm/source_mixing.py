@@ -62,7 +62,7 @@ def mix_sources(
     share: float = 1.5,
     max_repeats: float = 2.0,
     seed: int = 17,
-    range_rows: int = 20_000,
+    range_rows: int = 2_000,
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, source): doc_id, source, size,
     source_size, target, taken and ``row_key``, a hash of the row's own values.
