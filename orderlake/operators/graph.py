@@ -3,11 +3,7 @@
 Two customers are linked when their folded names match and either their
 folded home cities (non-null) or their signup dates match. Instead of
 emitting every linked pair, each customer joins at most two *groups*
-(name+city, name+signup date); components are found by propagating the
-smallest customer id through customer->group->customer steps until no
-label changes. Each step is two aggregations and two joins; labels are
-checkpointed to the shared folder every step, so lineage stays short and a
-lost executor only costs the current step.
+(name+city, name+signup date) and links to the smallest customer in each.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import fold_text
-from orderlake.session import ensure_checkpoint_dir
+from orderlake.operators.components import connected_components
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
@@ -36,29 +32,16 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     return members.join(big, "grp", "left_semi")
 
 
-def connected_components(members: DataFrame) -> DataFrame:
+def group_components(members: DataFrame) -> DataFrame:
     """``customer_id, label``: the smallest customer id reachable through
-    shared groups. Runs until a step changes no label."""
-    spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = members.checkpoint()
-    labels = members.select("customer_id").distinct().select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    while True:
-        group_label = members.join(labels, "customer_id").groupBy("grp").agg(F.min("label").alias("gl"))
-        new = members.join(group_label, "grp").groupBy("customer_id").agg(F.min("gl").alias("label")).checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "customer_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
+    shared groups. Each member links to the smallest of its group."""
+    first = members.groupBy("grp").agg(F.min("customer_id").alias("b"))
+    links = members.join(first, "grp").select(F.col("customer_id").alias("a"), "b")
+    return connected_components(links).select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
 
 
 def customer_identity_clusters(roster_current: DataFrame) -> DataFrame:
-    labels = connected_components(identity_groups(roster_current))
+    labels = group_components(identity_groups(roster_current))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size"
