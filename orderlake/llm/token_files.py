@@ -16,6 +16,7 @@ documents without an id come first.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -34,34 +35,76 @@ MAGIC = b"TOKENS01"
 HEAD = struct.Struct("<8sqqq")
 
 
+# letters that normalisation leaves as they are but for their case, then marks that form no token with them
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#$%&|]*)")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letters that stand for bytes in byte-level vocabularies: printable
+    Latin-1 characters for themselves, the other bytes from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return {b: chr(b if b in shown else next(hidden)) for b in range(256)}
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers words.
 
     The tokenizer must never form a token across a space, tab or line break,
     as those that drop white space don't; then the ids of a text are those of
-    its words. At most ``remembered`` words are kept."""
+    its words. Plain words go straight to the tokenizer's model where that is
+    found to give the same ids as the whole tokenizer. About ``remembered``
+    words are kept."""
 
     def __init__(self, tokenizer_file: str, remembered: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.letters = byte_letters()
         self.remembered = remembered
-        self.ids: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        probes = ["The", "tokenisation", "Für", "éthère", "AÑO", "xqzjv"]
+        self.direct = [self._letters_ids(w.lower()) for w in probes] == self._full(probes)
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.kind.itemsize == 2 else 'I'}", *ids)
+
+    def _full(self, words: list[str]) -> list[bytes]:
+        return [self._bytes(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters_ids(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return self._bytes([t.id for t in self.model.tokenize(word)])
+
+    def _part(self, part: str, letters: bool) -> bytes:
+        if (ids := self.parts.get(part)) is None:
+            ids = self.parts[part] = self._letters_ids(part) if letters else self._full([part])[0]
+        return ids
+
+    def _learn(self, words: list[str]) -> None:
+        others = []
+        for w in words:
+            if self.direct and (m := PLAIN.fullmatch(w)):
+                self.words[w] = self._part(m[1].lower(), True) + (self._part(m[2], False) if m[2] else b"")
+            else:
+                others.append(w)
+        for i in range(0, len(others), 10_000):
+            part = others[i : i + 10_000]
+            self.words.update(zip(part, self._full(part)))
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and ``end_id``, as bytes of type ``kind``."""
         words = [_split(t or "") for t in texts]
-        end = np.array([end_id], self.kind).tobytes()
-        known = self.ids
-        new = list({w for ws in words for w in ws if w not in known})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[w] = np.array(e.ids, self.kind).tobytes()
+        end, known = self._bytes([end_id]), self.words
+        self._learn(list({w for ws in words for w in ws if w not in known}))
         out = [b"".join(map(known.__getitem__, ws)) + end for ws in words]
-        if len(known) > self.remembered:
-            known.clear()
+        for held in (self.words, self.parts):
+            if len(held) > self.remembered:
+                held.clear()
         return out
 
 
