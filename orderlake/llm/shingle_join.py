@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import by_text_size, read_table, save_step
+from orderlake.llm.common import by_text_size, groups_of, read_table, save_step
 from orderlake.operators.components import connected_components
 
 WORD = re.compile(r"\w+")
@@ -74,25 +74,6 @@ def sample(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def groups_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each value of ``key`` from batches sorted by it."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for b in batches:
-        if not b.num_rows:
-            continue
-        keys = b.column(key).to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for i, j in zip(cuts, cuts[1:]):
-            if held and keys[i] != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(b.slice(i, j - i))
-            last = keys[i]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def linked_to(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the first member of each one's component."""
     label = np.arange(len(linked))
