@@ -6,6 +6,9 @@ task holds one contiguous, balanced slice; each slice's total weight gives
 the offset of the slices after it, and ranks inside a slice come from a
 window partitioned by slice. The range-partitioned table is checkpointed
 to the shared folder so its slice numbers stay fixed across the passes.
+Unless their number is given, slices follow the size of the data: Spark joins
+small ones up to ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, and
+``spark.sql.shuffle.partitions`` is the most there can be.
 """
 
 from __future__ import annotations
@@ -22,11 +25,10 @@ def weight_before(hist: DataFrame, value: str, weight: str, descending: bool = F
     descending with ``descending=True``). ``hist`` has one row per value."""
     spark = hist.sparkSession
     ensure_checkpoint_dir(spark)
-    n = slices or max(spark.sparkContext.defaultParallelism, 1)
     order = F.col(value).desc() if descending else F.col(value).asc()
     ranged = (
         hist.select(value, weight)
-        .repartitionByRange(n, order)
+        .repartitionByRange(*([slices] if slices else []), order)
         .withColumn("slice", F.spark_partition_id())
         .checkpoint()
     )
@@ -66,9 +68,8 @@ def sequence_within_key(
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    n = slices or max(spark.sparkContext.defaultParallelism, 1)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = rows.repartitionByRange(n, F.col(key), *order).withColumn("slice", F.spark_partition_id()).checkpoint()
+    ranged = rows.repartitionByRange(*([slices] if slices else []), F.col(key), *order).withColumn("slice", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("slice", key).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, 0)
     run_col = F.col(running) if running else F.lit(0.0)
