@@ -16,7 +16,8 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import by_text_size, groups_of, read_table, save_step
@@ -203,18 +204,22 @@ def exact_links(candidates: DataFrame, least: float, tile_texts: int = 400, tile
     return dealt.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "text_key binary, other binary, links long")
 
 
+def text_key() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, text_key, class_id and
-    links.
+    """One row per row of ``docs`` (doc_id, text): doc_id, text_key, class_key,
+    class_id and links.
 
     Two documents are linked if their texts are equal or share ``least`` of their
     five-word shingles (Jaccard; case and punctuation aside). ``links`` counts the
     other documents that a document is linked to, and ``class_id`` is the smallest
     doc_id that links lead to, so every link lies within a class. Texts without
     words, null ones included, are linked to nothing and are classes of their own.
-    ``text_key`` tells equal texts (null: as empty). Rows with a null doc_id take
-    part; a class of only such rows has a null class_id."""
-    key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    ``text_key`` tells equal texts (null: as empty), ``class_key`` is the text_key
+    that names the class (null without words). Rows with a null doc_id take part;
+    a class of only such rows has a null class_id."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -224,7 +229,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("text_key"), samples], ["doc_id", "text_key", "samples"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    keyed = docs.select("doc_id", "text", key.alias("text_key"))
+    keyed = docs.select("doc_id", "text", text_key().alias("text_key"))
     rows = save_step(keyed.mapInArrow(sketch, f"doc_id {kind}, text_key binary, samples array<int>"), "text-samples")
     texts = rows.where("samples is not null").groupBy("text_key").agg(F.first("samples").alias("samples"))
     loose = connected_components(candidate_links(texts))
@@ -250,15 +255,36 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     named = of_text.groupBy("class").agg(F.min("least_id").alias("class_id"))
     return (
         rows.select("doc_id", "text_key")
-        .join(of_text.join(named, "class").drop("class"), "text_key")
+        .join(of_text.join(named, "class"), "text_key")
         .select(
             "doc_id", "text_key",
+            F.when(~F.col("empty"), F.col("class")).alias("class_key"),
             F.when(F.col("empty"), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
             F.when(F.col("empty"), 0).otherwise(F.col("links")).cast("long").alias("links"),
         )
     )
 
 
+def keep_one_of_each_class(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` with all their columns, but of each class of near
+    duplicates only the one with the smallest doc_id (null first, ties by text).
+    Texts without words all stay."""
+    classes = near_duplicate_classes(docs, least)
+    chosen = classes.where("class_key is not null").groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    wordless = classes.where("class_key is null").select("doc_id", "text_key").distinct()
+    stay = save_step(
+        chosen.select(F.col("first.doc_id").alias("id_"), F.col("first.text_key").alias("key_"), F.lit(True).alias("once_"))
+        .union(wordless.withColumn("once_", F.lit(False))),
+        "kept-documents",
+    )
+    # equal rows are told apart by their number among each other
+    nth = F.row_number().over(W.partitionBy("key_", "id_").orderBy("key_"))
+    return (
+        docs.join(stay, (text_key() == F.col("key_")) & F.col("doc_id").eqNullSafe(F.col("id_")))
+        .withColumn("nth_", nth).where(~F.col("once_") | (F.col("nth_") == 1)).select(*docs.columns)
+    )
+
+
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class and the number of links of every document."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents")).select("doc_id", "class_id", "links")

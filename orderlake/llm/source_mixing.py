@@ -56,6 +56,10 @@ def source_targets(
     )
 
 
+def row_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[int, ...] = (3, 1, 2),
@@ -78,9 +82,8 @@ def mix_sources(
     Ranges of the hash key hold about ``range_rows`` rows each, however large
     their source is; only the sums of the ranges are brought together.
     """
-    row_key = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
     rows = save_step(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key.alias("row_key")), "mix-sizes"
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key(seed).alias("row_key")), "mix-sizes"
     )
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, max_repeats)
@@ -120,6 +123,24 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The documents of the mix: rows of ``docs`` with all their columns, each as
+    often as the mix takes it. Documents stay whole: one that the mix takes in part
+    is in if it takes half of it at least. Rows without words are left out."""
+    of_row = W.partitionBy("key_").orderBy("key_")
+    times = mix_sources(docs, seed=seed, **options).where("taken > 0").select(
+        F.col("row_key").alias("key_"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times_")
+    )
+    # equal rows are paired off by number
+    times = times.withColumn("nth_", F.row_number().over(of_row)).where("times_ > 0").withColumnRenamed("key_", "taken_key_")
+    numbered = docs.withColumn("key_", row_key(seed)).withColumn("row_", F.row_number().over(of_row))
+    return (
+        numbered.join(times, (F.col("key_") == F.col("taken_key_")) & (F.col("row_") == F.col("nth_")))
+        .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("times_"))))
+        .select(*docs.columns)
+    )
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a 3:1:2 mix of all sources takes."""
     return mix_sources(read_table(spark, tables_dir, "documents")).select(
