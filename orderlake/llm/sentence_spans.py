@@ -32,10 +32,12 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80)
     in it. Of repeated rows one keeps its text. A null text stays null; texts
     with fewer sentences than a run are kept whole."""
     added = ["sentences", "removed_sentences", "removed_chars"]
-    docs = docs.drop(*added, "row_number_")
-    rows = save_step(docs.withColumn("row_number_", F.monotonically_increasing_id()), "sentence-rows")
+    docs = docs.drop(*added, "row_number_", "parts")
     parts = F.split("text", SENTENCE_END)
     hashed = F.transform(parts, lambda s: F.struct(F.xxhash64(F.trim(s)).alias("h"), F.length(s).alias("n")))
+    rows = save_step(
+        docs.withColumn("row_number_", F.monotonically_increasing_id()).withColumn("parts", hashed), "sentence-rows"
+    )
     runs = F.transform(
         F.sequence(F.lit(1), F.size("parts") - run + 1),
         lambda i: F.struct(
@@ -45,8 +47,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80)
         ),
     )
     spans = (
-        rows.select("doc_id", "row_number_", hashed.alias("parts"))
-        .where(F.size("parts") >= run)
+        rows.where(F.size("parts") >= run)
         .select("doc_id", "row_number_", F.posexplode(runs).alias("at", "run"))
         .where(F.col("run.n") >= least_chars)
         .select("run.h", "run.h2", F.struct("doc_id", "row_number_", "at").alias("place"))
