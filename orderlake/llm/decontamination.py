@@ -29,9 +29,11 @@ WORD = re.compile(r"\w+")
 STEP = 4
 RADIUS = 11
 BLOCKS = 4
+#: Letters that count towards a word's weight.
+LONGEST = 10
 SHINGLE = 5
 #: Window lengths in words; an item takes the longest that leaves ``STEP - 1`` words free.
-LENGTHS = [4, 8, 12, 16, 20, 24, 32, 40, 48, 64, 96, 128, 192, 256, 512, 1024]
+LENGTHS = [4, 8, 12, 20, 32, 48, 80, 128, 256, 512, 1024]
 LEAKS = "array<struct<item_id:{}, start:int, words:int, similarity:double>>"
 
 #: All 16-bit patterns with at most RADIUS // BLOCKS bits set.
@@ -44,13 +46,29 @@ def words_of(text: str | None) -> list[str]:
 
 def word_weight(word: str) -> int:
     """Long words are rare and say more about where a text comes from."""
-    return min(len(word), 10)
+    return min(len(word), LONGEST)
+
+
+def window_sums(sums: dict[int, np.ndarray], span: int) -> np.ndarray:
+    """Sums of each ``span`` rows in a row of ``sums[1]``, put together from sums of
+    1, 2, 4 and so on, which ``sums`` keeps for the next span."""
+    total = np.zeros((max(len(sums[1]) - span + 1, 0), sums[1].shape[1]), np.int16)
+    at, size = 0, 1
+    while at < span and len(total):
+        if size not in sums:
+            half = sums[size // 2]
+            sums[size] = half[: -(size // 2)] + half[size // 2 :]
+        if span & size:
+            total += sums[size][at : at + len(total)]
+            at += size
+        size *= 2
+    return total
 
 
 class WordVotes:
     """The 64 signed votes of each word on the bits of a fingerprint."""
 
-    def __init__(self, remembered: int = 200_000):
+    def __init__(self, remembered: int = 400_000):
         self.remembered = remembered
         self.known: dict[str, int] = {}
         self.votes = np.zeros((1024, 64), np.int8)
@@ -67,7 +85,7 @@ class WordVotes:
                 self.votes = np.concatenate([self.votes, np.zeros((at + len(new), 64), np.int8)])
             hashes = np.frombuffer(b"".join(blake2b(w.encode(), digest_size=8).digest() for w in new), np.uint8)
             signs = np.unpackbits(hashes.reshape(-1, 8), axis=1).astype(np.int8) * 2 - 1
-            self.votes[at : at + len(new)] = signs * np.array([word_weight(w) for w in new], np.int8)[:, None]
+            self.votes[at : at + len(new)] = signs * np.minimum(list(map(len, new)), LONGEST).astype(np.int8)[:, None]
             known.update(zip(new, range(at, at + len(new))))
         return list(map(known.__getitem__, words))
 
@@ -142,15 +160,11 @@ class BenchmarkIndex:
             numbers += flat[at : at + len(ws)] + [0] * (size * STEP - len(ws))
             at += len(ws)
         ends = np.cumsum(sizes)
-        sums = np.zeros((len(numbers) // STEP + 1, 64), np.int32)
-        if numbers:
-            np.cumsum(self.votes.votes[numbers].reshape(-1, STEP, 64).sum(axis=1, dtype=np.int16), axis=0, out=sums[1:])
+        sums = {1: self.votes.votes[np.array(numbers, np.int64)].reshape(-1, STEP, 64).sum(axis=1, dtype=np.int16)}
         last = np.repeat(ends, sizes)  # the block after each block's text
         for length, (prints, entries, blocks) in self.tables.items():
             span = length // STEP
-            if len(sums) <= span:
-                continue
-            own = self.votes.fingerprints(sums[span:] - sums[:-span])
+            own = self.votes.fingerprints(window_sums(sums, span))
             pairs = []
             for b, (starts, order) in enumerate(blocks):
                 values = (own >> np.uint64(16 * b) & np.uint64(0xFFFF)).astype(np.int64)
