@@ -8,27 +8,33 @@ import numpy as np
 SEPARATOR = 0xFF
 
 
+#: Texts below this length are sorted faster: two ranks and a place fit into 63 bits.
+SHORT = 1 << 21
+
+
+def _order(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Places sorted by ``high``, then ``low``; both below ``SHORT`` for short texts."""
+    if len(high) >= SHORT:
+        return np.lexsort((low, high))
+    return np.sort(high << 42 | low << 21 | np.arange(len(high))) & (SHORT - 1)
+
+
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Start of each suffix, sorted by the first ``depth`` bytes at least."""
     n = len(text)
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    key = np.zeros(n, np.uint64)
-    for i in range(8):
-        key = key << np.uint64(8) | padded[i : i + n]
-    order = np.argsort(key)
-    known = 8
+    padded = np.concatenate([text, np.zeros(4, np.uint8)]).astype(np.int64)
+    high, low = padded[:n] << 8 | padded[1 : n + 1], padded[2 : n + 2] << 8 | padded[3 : n + 3]
+    known = 4
     while True:
-        ranked = key[order]
-        new = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
-        rank = np.empty(n + 1, np.int64)
-        rank[order], rank[n] = new + 1, 0
-        if known >= depth or new[-1] == n - 1:
+        order = _order(high, low)
+        h, l = high[order], low[order]
+        rank = np.zeros(n, np.int64)
+        rank[order[1:]] = np.cumsum((h[1:] != h[:-1]) | (l[1:] != l[:-1]))
+        if known >= depth or rank[order[-1]] == n - 1:
             return order
-        # twice as many bytes: the rank here and the rank ``known`` bytes on
-        after = np.zeros(n, np.int64)
-        after[: max(n - known, 0)] = rank[known:n]
-        key = rank[:n] * (n + 1) + after
-        order = np.argsort(key)
+        # twice as many bytes: the rank here and the rank ``known`` bytes on, 0 at the end
+        high, low = rank, np.zeros(n, np.int64)
+        low[: max(n - known, 0)] = rank[known:] + 1
         known *= 2
 
 

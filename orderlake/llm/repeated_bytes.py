@@ -25,7 +25,7 @@ from orderlake.llm.common import by_text_size, groups_of, read_table, save_step
 
 ANCHOR = 32
 #: Different stretches of one anchor that are compared in one transform.
-TOGETHER = 1500
+TOGETHER = 1000
 #: Bytes of a transform at most, but for one anchor's stretches.
 TRANSFORM_BYTES = 1 << 20
 #: Texts are read in pieces of so many bytes, which take that many bits of a place.
