@@ -7,8 +7,11 @@ removed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,12 @@ from pyspark.sql import types as T
 from orderlake.llm.common import by_text_size, read_table, save_step
 
 #: A sentence ends after these marks before white space, or after a line break.
-SENTENCE_END = r"(?<=[.!?…。！？])(?=\s)|(?<=\n)"
+SENTENCE_END = re.compile(r"(?<=[.!?…。！？])(?=\s)|(?<=\n)")
+
+
+def sentences_of(text: str | None) -> list[str]:
+    """The sentences of a text, which joined give the text again."""
+    return SENTENCE_END.split(text) if text else []
 
 
 def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80) -> DataFrame:
@@ -32,25 +40,29 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80)
     in it. Of repeated rows one keeps its text. A null text stays null; texts
     with fewer sentences than a run are kept whole."""
     added = ["sentences", "removed_sentences", "removed_chars"]
-    docs = docs.drop(*added, "row_number_", "parts")
-    parts = F.split("text", SENTENCE_END)
-    hashed = F.transform(parts, lambda s: F.struct(F.xxhash64(F.trim(s)).alias("h"), F.length(s).alias("n")))
-    rows = save_step(
-        docs.withColumn("row_number_", F.monotonically_increasing_id()).withColumn("parts", hashed), "sentence-rows"
-    )
-    runs = F.transform(
-        F.sequence(F.lit(1), F.size("parts") - run + 1),
-        lambda i: F.struct(
-            F.xxhash64(F.slice("parts.h", i, run)).alias("h"),
-            F.hash(F.slice("parts.h", i, run)).alias("h2"),
-            F.aggregate(F.slice("parts.n", i, run), F.lit(0), lambda a, n: a + n).alias("n"),
-        ),
-    )
+    docs = docs.drop(*added, "row_number_")
+    rows = save_step(docs.withColumn("row_number_", F.monotonically_increasing_id()), "numbered-rows")
+
+    def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in by_text_size(batches):
+            row, place, hashes = [], [], []
+            for i, text in enumerate(b.column("text").to_pylist()):
+                plain = [s.strip() for s in sentences_of(text)]
+                for at in range(len(plain) - run + 1):
+                    span = "\n".join(plain[at : at + run])
+                    if len(span) >= least_chars:
+                        row.append(i)
+                        place.append(at)
+                        hashes.append(blake2b(span.encode(), digest_size=16).digest())
+            h = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
+            own = b.select(["doc_id", "row_number_"]).take(pa.array(row, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(place, pa.int32()), pa.array(h[:, 0]), pa.array(h[:, 1])], ["doc_id", "row_number_", "at", "h", "h2"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
     spans = (
-        rows.where(F.size("parts") >= run)
-        .select("doc_id", "row_number_", F.posexplode(runs).alias("at", "run"))
-        .where(F.col("run.n") >= least_chars)
-        .select("run.h", "run.h2", F.struct("doc_id", "row_number_", "at").alias("place"))
+        rows.select("doc_id", "row_number_", "text")
+        .mapInArrow(spans_of, f"doc_id {kind}, row_number_ long, at int, h long, h2 long")
+        .select("h", "h2", F.struct("doc_id", "row_number_", "at").alias("place"))
     )
     first = spans.groupBy("h", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = spans.join(first.select("h", "h2", "first"), ["h", "h2"]).where("place <> first")
@@ -62,17 +74,18 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in by_text_size(batches):
             texts, counts = [], []
-            for sentences, starts in zip(b.column("parts_").to_pylist(), b.column("runs_").to_pylist()):
+            for text, starts in zip(b.column(text_at).to_pylist(), b.column("runs_").to_pylist()):
+                sentences = sentences_of(text)
                 gone = {i for s in starts or () for i in range(s, s + run)}
-                texts.append(None if sentences is None else "".join(s for i, s in enumerate(sentences) if i not in gone))
-                counts.append((len(sentences or ()), len(gone), sum(len(sentences[i]) for i in gone)))
+                texts.append(text if not gone else "".join(s for i, s in enumerate(sentences) if i not in gone))
+                counts.append((len(sentences), len(gone), sum(len(sentences[i]) for i in gone)))
             columns = b.columns[:width]
             columns[text_at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(c, pa.int64()) for c in zip(*counts))], names=names)
 
     return (
         rows.join(removed, F.col("row_number_") == F.col("in_row"), "left")
-        .select(*docs.columns, parts.alias("parts_"), "runs_")
+        .select(*docs.columns, "runs_")
         .mapInArrow(cut, plain)
     )
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -60,19 +60,19 @@ class WordInputs:
     def learn(cls, texts: list[list[str]], toxic: np.ndarray, least: int = 4) -> WordInputs:
         """Log-odds of being in a toxic text, for what ``least`` texts hold."""
 
-        def evidence(items: list[set[str]]) -> dict[str, float]:
-            seen = [Counter(x for i, t in zip(items, toxic) if t == label for x in i) for label in (0, 1)]
-            sizes = [(toxic == label).sum() + 1 for label in (0, 1)]
+        def evidence(items: Callable[[list[str]], set[str]]) -> dict[str, float]:
+            seen: tuple[Counter, Counter] = Counter(), Counter()
+            for t, label in zip(texts, toxic):
+                seen[int(label)].update(items(t))
+            n_clean, n_toxic = (toxic == 0).sum() + 1, (toxic == 1).sum() + 1
             odds = {
-                x: float(np.log((seen[1][x] + 0.5) / sizes[1]) - np.log((seen[0][x] + 0.5) / sizes[0]))
+                x: float(np.log((seen[1][x] + 0.5) / n_toxic) - np.log((seen[0][x] + 0.5) / n_clean))
                 for x in seen[0].keys() | seen[1].keys()
                 if seen[0][x] + seen[1][x] >= least
             }
             return {x: v for x, v in odds.items() if abs(v) > 0.5}
 
-        words = [set(t) for t in texts]
-        runs = [{r for w in ws for r in beginnings(w)} for ws in words]
-        return cls(evidence(words), evidence(runs))
+        return cls(evidence(set), evidence(lambda t: {r for w in set(t) for r in beginnings(w)}))
 
     def row(self, word: str) -> tuple[float, float, float, float]:
         runs = [self.runs.get(r, 0.0) for r in beginnings(word)] or [0.0]
@@ -218,7 +218,7 @@ class ToxicityModel:
         if 0 < toxic.sum() < len(toxic):
             rng = np.random.default_rng(7)
             numbers, firsts = inputs.windows(read)
-            suspicion = np.square(np.maximum(inputs.rows[numbers][:, :, :2], 0)).sum(axis=(1, 2))
+            suspicion = np.square(np.maximum(inputs.rows[:, :2], 0)).sum(axis=1)[numbers].sum(axis=1)
             chosen, labels = [], []
             for i, j, label in zip(firsts, [*firsts[1:], len(numbers)], toxic):
                 worst = i + int(suspicion[i:j].argmax())
@@ -242,7 +242,7 @@ class ToxicityModel:
         return np.maximum.reduceat(scores, firsts)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, max_rows: int = 4500, max_chars: int = 30_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, max_rows: int = 3600, max_chars: int = 20_000) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled documents, a third of them toxic if
     there are so many, each of at most ``max_chars`` characters."""
     known = labels.where(F.col("doc_id").isNotNull() & (F.lit(True) if learn is None else learn)).dropDuplicates(["doc_id"])
