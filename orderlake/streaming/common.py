@@ -10,8 +10,12 @@ LINES_SCHEMA = "export_file string, line_no bigint, line string"
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the export-line files that land in ``landing_dir`` (oldest
-    first by modification time)."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
+    first by modification time), however late they arrive.
+
+    By default Spark passes over files a week older than the newest one, and
+    forgets their names. Here no file is too old, so the names of all files read
+    stay in the driver's memory, some 200 bytes each."""
+    reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.ingest import ORDER_FIELDS, clean_orders
 from orderlake.operators.versions import CURRENT_COLUMNS, VERSION_ORDER
-from orderlake.streaming.common import batch_path, read_if_present, read_landing
+from orderlake.streaming.common import batch_path, read_landing
 
 
 def start_latest_state(
@@ -17,9 +17,7 @@ def start_latest_state(
     landing_dir: str,
     manifest: DataFrame,
     table_dir: str,
-    staging_dir: str,
     checkpoint_dir: str,
-    buckets: int = 64,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -28,11 +26,11 @@ def start_latest_state(
     The state store keeps, per ``id_pedido``, the maximum of (manifest time,
     file, line, fields) and the number of versions, so a version that
     arrives late can never replace a newer one. In update mode each
-    micro-batch emits only the orders it changed; the table is partitioned
-    by a hash bucket of the order id, and only the buckets holding changed
-    orders are rewritten: their unchanged rows are carried over, the changed
-    ones replaced. The rewrite is staged below ``staging_dir`` first (a
-    folder per batch), so a replayed batch recomputes the same buckets.
+    micro-batch emits only the orders it changed. They are written to a folder
+    of their own below ``table_dir``, and readers take the newest entry of each
+    order (:func:`read_current_orders`). No file that is part of the table is ever
+    rewritten, so a stop at any moment loses nothing: a replayed batch replaces
+    its own folder. :func:`compact_current_orders` joins the folders into one.
 
     The state holds one entry per order ever seen; for large inputs use the
     RocksDB state store (``spark.sql.streaming.stateStore.providerClass =
@@ -42,39 +40,29 @@ def start_latest_state(
     rows = clean_orders(read_landing(spark, landing_dir, max_files_per_trigger)).join(times, "export_file", "left")
     last = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in ORDER_FIELDS[1:]]))
     state = rows.groupBy("id_pedido").agg(F.count(F.lit(1)).alias("versions"), last.alias("last"))
-    bucket = F.pmod(F.xxhash64(F.col("id_pedido")), F.lit(buckets)).cast("int")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(
             "id_pedido",
             *[F.col("last." + c).alias(c) for c in ORDER_FIELDS[1:]],
             "versions",
             F.col("last.exported_at").alias("exported_at"),
-        ).withColumn("bucket", bucket)
-        changed = changed.persist()
-        touched = changed.select("bucket").distinct()
-        existing = read_if_present(spark, table_dir)
-        if existing is not None:
-            carried = existing.join(touched, "bucket", "left_semi").join(changed.select("id_pedido"), "id_pedido", "left_anti")
-            merged = carried.select(*CURRENT_COLUMNS, "bucket").unionByName(changed.select(*CURRENT_COLUMNS, "bucket"))
-        else:
-            merged = changed.select(*CURRENT_COLUMNS, "bucket")
-        staged = batch_path(staging_dir, batch_id)
-        merged.write.mode("overwrite").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_dir)
         )
-        changed.unpersist()
+        changed.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
-    writer = state.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+    writer = state.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*CURRENT_COLUMNS)
+    """The newest entry of each order in the table."""
+    entry = F.struct(*[c for c in CURRENT_COLUMNS if c != "id_pedido"])
+    newest = spark.read.parquet(table_dir).groupBy("id_pedido").agg(F.max_by(entry, "batch_id").alias("last"))
+    return newest.select("id_pedido", "last.*").select(*CURRENT_COLUMNS)
+
+
+def compact_current_orders(spark: SparkSession, table_dir: str, new_table_dir: str) -> None:
+    """Write the current orders as one folder of a new table. With the stream
+    stopped, restart it with the same checkpoint and ``new_table_dir``."""
+    read_current_orders(spark, table_dir).write.parquet(batch_path(new_table_dir, -1))

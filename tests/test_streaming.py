@@ -75,7 +75,8 @@ def land(landing, names, start):
         )
         path = os.path.join(landing, f"{start + i:04d}.parquet")
         pq.write_table(table, path)
-        os.utime(path, (1_700_000_000 + start + i,) * 2)
+        # files of the second run are a year older than those of the first
+        os.utime(path, (1_700_000_000 - (start > 0) * 365 * 86_400 + start + i,) * 2)
 
 
 def two_runs(start_query, landing, order):
@@ -121,7 +122,7 @@ def test_stream_latest_state(spark, scratch_dir, order):
     m = manifest(spark)
     two_runs(
         lambda: latest_state.start_latest_state(
-            spark, landing, m, scratch_dir + "/cur", scratch_dir + "/stage", scratch_dir + "/ckpt", buckets=4,
+            spark, landing, m, scratch_dir + "/cur", scratch_dir + "/ckpt",
             max_files_per_trigger=1,
         ),
         landing,
@@ -130,6 +131,10 @@ def test_stream_latest_state(spark, scratch_dir, order):
     got = spark_result(latest_state.read_current_orders(spark, scratch_dir + "/cur"))
     exp = spark_result(versions.latest_order_state(ingest.clean_orders(all_lines(spark)), m))
     assert not diff_frames(got, exp)
+    by_id = {r.id_pedido: (r.status_entrega, r.versions) for r in latest_state.read_current_orders(spark, scratch_dir + "/cur").collect()}
+    assert by_id["1"] == ("entregue", 3) and by_id["2"] == ("entregue", 2) and len(by_id) == 7
+    latest_state.compact_current_orders(spark, scratch_dir + "/cur", scratch_dir + "/new")
+    assert not diff_frames(spark_result(latest_state.read_current_orders(spark, scratch_dir + "/new")), exp)
 
 
 def brute_late(spark, delay=30):
