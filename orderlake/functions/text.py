@@ -50,19 +50,18 @@ def normalize_name(col: Column) -> Column:
 def _accent_table() -> tuple[str, str]:
     """Build the (from, to) strings for ``translate`` that drop accents.
 
-    The table is derived by rule rather than listed: every code point of the
-    Latin, Greek and Cyrillic blocks whose canonical decomposition (NFD),
-    without its combining marks, is a single different character.
+    The table is derived by rule rather than listed: every code point whose
+    canonical decomposition (NFD), without its combining marks, is a single
+    different character. None above U+2FFFF decomposes.
     """
     src, dst = [], []
-    ranges = [(0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x1F00), (0x1F00, 0x2000)]
-    for lo, hi in ranges:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-            if base != ch and len(base) == 1:
-                src.append(ch)
-                dst.append(base)
+    for ch in map(chr, range(0x00C0, 0x30000)):
+        if not unicodedata.decomposition(ch):
+            continue
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
+        if base != ch and len(base) == 1:
+            src.append(ch)
+            dst.append(base)
     return "".join(src), "".join(dst)
 
 

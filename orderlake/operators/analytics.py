@@ -113,7 +113,9 @@ def freight_percentiles_by_category(clean: DataFrame) -> DataFrame:
 
 def freight_histogram(clean: DataFrame, width: float = 5.0) -> DataFrame:
     rows = with_finite_freight(clean)
-    bucket = (F.floor(F.col("valor_frete") / width) * width).cast("double")
+    v = F.col("valor_frete")
+    # floor gives a bigint, which very large amounts would overflow
+    bucket = F.when(F.abs(v) < 1e15, F.floor(v / width) * width).otherwise(v - F.pmod(v, F.lit(width)))
     return rows.groupBy("status_entrega", bucket.alias("bucket_start")).agg(F.count(F.lit(1)).alias("orders"))
 
 
@@ -145,7 +147,9 @@ def column_profile(clean: DataFrame) -> DataFrame:
     one distinct-count expansion per column. Values are compared as text;
     doubles print identically exactly when equal (all NaN print as NaN).
     """
-    pairs = ", ".join(f"'{c}', CAST({c} AS STRING)" for c in ORDER_FIELDS)
+    # adding 0.0 makes -0.0 the 0.0 that it equals
+    text = {"valor_frete": "CAST(valor_frete + 0.0D AS STRING)"}
+    pairs = ", ".join(f"'{c}', {text.get(c, f'CAST({c} AS STRING)')}" for c in ORDER_FIELDS)
     long = clean.select(F.expr(f"stack({len(ORDER_FIELDS)}, {pairs}) AS (column_name, value)"))
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")

@@ -54,8 +54,8 @@ def reprocess_export_window(
     """Re-clean the files exported in ``[start, end)`` and replace exactly
     their rows in the table at ``table_path``; other files keep their rows.
 
-    Only the export-date partitions that hold window files are touched: the
-    rows of other files in them are carried over, the window files' rows
+    Only the export-date partitions that hold window files, now or since an
+    earlier date in the manifest, are touched: the rows of other files in them are carried over, the window files' rows
     are recomputed, the result is staged at ``staging_path`` (a folder this
     run creates) and then written over those partitions; a partition left
     with no rows at all is overwritten with an empty table. Reruns give the
@@ -63,24 +63,25 @@ def reprocess_export_window(
     """
     window = export_dates(manifest).where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
     files = window.select("export_file")
-    dates = window.select("export_date").distinct()
+    existing = spark.read.parquet(table_path)
+    held = existing.join(files, "export_file", "left_semi").select("export_date")
+    dates = window.select("export_date").union(held).distinct().withColumnRenamed("export_date", "touched")
     fresh = clean_orders(lines.join(files, "export_file", "left_semi")).join(
         window.select("export_file", "export_date"), "export_file"
     )
-    existing = spark.read.parquet(table_path)
-    carried = existing.join(dates, "export_date", "left_semi").join(files, "export_file", "left_anti")
+    carried = existing.join(dates, F.col("export_date").eqNullSafe(F.col("touched")), "left_semi").join(files, "export_file", "left_anti")
     merged = carried.select(*CLEAN_COLUMNS, "export_date").unionByName(fresh.select(*CLEAN_COLUMNS, "export_date"))
     merged.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
+    # Dates whose rows all belonged to window files that now have no clean rows
+    # there: dynamic overwrite writes nothing for them, so empty them explicitly.
+    # There is at most one per day of the window and of its earlier dates.
+    filled = staged.select("export_date").distinct()
+    emptied = dates.join(filled, F.col("export_date").eqNullSafe(F.col("touched")), "left_anti").collect()
     write_parquet_table(staged, table_path, partition_by=("export_date",))
-    # Dates whose rows all belonged to window files that now have no clean
-    # rows: dynamic overwrite writes nothing there, so empty them explicitly.
-    # There is at most one per day of the window.
-    emptied = dates.join(staged.select("export_date").distinct(), "export_date", "left_anti").where(
-        F.col("export_date").isNotNull()
-    )
     empty = staged.limit(0).drop("export_date")
-    for row in emptied.collect():
-        empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/export_date={row.export_date.isoformat()}")
+    for row in emptied:
+        name = row.touched.isoformat() if row.touched else "__HIVE_DEFAULT_PARTITION__"
+        empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/export_date={name}")
     spark.catalog.refreshByPath(table_path)
     return spark.read.parquet(table_path).join(files, "export_file", "left_semi").select(*CLEAN_COLUMNS)

@@ -42,6 +42,9 @@ def run(
         report = reports.freight_report_strict(clean)
         if not with_status:
             report = report.select("categoria", "total_frete")
+        # a missing freight must fail the job here, while the last report still stands
+        report = report.persist()
+        report.count()
     else:
         report = reports.freight_report(clean, include_status=with_status)
     write_csv_report(report, output_path)
