@@ -8,6 +8,8 @@ manifest count as earliest), then file name, then line number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from orderlake.operators.ingest import ORDER_FIELDS
 
 VERSION_ORDER = ("exported_at", "export_file", "line_no")
 CURRENT_COLUMNS = ORDER_FIELDS + ("versions", "exported_at")
+MERGED_COLUMNS = ORDER_FIELDS + VERSION_ORDER + ("versions",)
 
 
 def with_manifest_time(clean: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -27,24 +30,42 @@ def with_manifest_time(clean: DataFrame, manifest: DataFrame) -> DataFrame:
     return clean.join(times, "export_file", "left")
 
 
-def latest_order_state(clean: DataFrame, manifest: DataFrame) -> DataFrame:
+def latest_order_state(clean: DataFrame, manifest: DataFrame, fields: Sequence[str] = ORDER_FIELDS[1:]) -> DataFrame:
     """One row per ``id_pedido``: the fields of its last version, its number
     of versions and its file's ``exported_at``.
 
+    ``fields`` names the order fields to carry. Optimisers can't see into the
+    struct below, so a job that needs two fields should name them: the others
+    are then neither parsed nor shuffled.
+
     ``max`` over a struct led by the version order picks the last version
     in a single aggregation with map-side partial aggregation, so an order
     with many copies never gathers its rows in one place. NULL
     ``exported_at`` orders first, as unlisted files must.
     """
     rows = with_manifest_time(clean, manifest)
-    last = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in ORDER_FIELDS[1:]]))
-    agg = rows.groupBy("id_pedido").agg(F.count(F.lit(1)).alias("versions"), last.alias("last"))
-    return agg.select(
-        "id_pedido",
-        *[F.col("last." + c).alias(c) for c in ORDER_FIELDS[1:]],
-        "versions",
-        F.col("last.exported_at").alias("exported_at"),
+    agg = rows.groupBy("id_pedido").agg(
+        F.count(F.lit(1)).alias("versions"), F.max(F.struct(*VERSION_ORDER, *fields)).alias("last")
+    )
+    return agg.select("id_pedido", *[F.col("last." + c) for c in fields], "versions", "last.exported_at")
+
+
+def merge_order_versions(table: DataFrame | None, clean: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The current-orders table after a delivery of clean rows: new orders are
+    added, and a version replaces the one in ``table`` only if it is newer.
+
+    A table made by this function keeps the place of each order's last version
+    (``export_file, line_no``) beside :data:`CURRENT_COLUMNS`, so deliveries may
+    come in any order. ``table`` is None before the first one. Write the result to
+    a new folder and switch readers over: the old table then survives a failure,
+    and a repeated merge starts from it again. Each file is to be merged once,
+    because its rows count as versions."""
+    rows = with_manifest_time(clean, manifest).select(*MERGED_COLUMNS[:-1], F.lit(1).cast("long").alias("versions"))
+    rest = [c for c in ORDER_FIELDS if c != "id_pedido"]
+    merged = (rows if table is None else rows.unionByName(table.select(*MERGED_COLUMNS))).groupBy("id_pedido").agg(
+        F.sum("versions").alias("versions"), F.max(F.struct(*VERSION_ORDER, *rest)).alias("last")
     )
+    return merged.select("id_pedido", "last.*", "versions").select(*MERGED_COLUMNS)
 
 
 def order_status_history(clean: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -27,12 +27,12 @@ def customer_city_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: orders by outcome, delivered freight, first and last dates."""
-    return c.customer_order_summary(current(spark, tables_dir))
+    return c.customer_order_summary(current(spark, tables_dir, "data_pedido", "id_cliente", "status_entrega", "valor_frete"))
 
 
 def inactive_customers(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
     """Customers without an order for more than ``days`` before the data ends."""
-    return c.inactive_customers(c.customer_order_summary(current(spark, tables_dir)), days)
+    return c.inactive_customers(c.customer_order_summary(current(spark, tables_dir, "data_pedido", "id_cliente", "status_entrega", "valor_frete")), days)
 
 
 def top_customers_by_freight(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,42 +42,42 @@ def top_customers_by_freight(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
-    return c.customer_rfm_scores(current(spark, tables_dir))
+    return c.customer_rfm_scores(current(spark, tables_dir, "data_pedido", "id_cliente", "status_entrega", "valor_frete"))
 
 
 def customer_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days between each order and the customer's previous one."""
-    return c.customer_order_gaps(current(spark, tables_dir))
+    return c.customer_order_gaps(current(spark, tables_dir, "data_pedido", "id_cliente"))
 
 
 def customer_running_freight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running delivered freight per customer over time."""
-    return c.customer_running_freight(current(spark, tables_dir))
+    return c.customer_running_freight(current(spark, tables_dir, "data_pedido", "id_cliente", "status_entrega", "valor_frete"))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly retention by first-order month."""
-    return c.cohort_retention(current(spark, tables_dir))
+    return c.cohort_retention(current(spark, tables_dir, "data_pedido", "id_cliente"))
 
 
 def orders_unknown_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders naming a customer missing from the roster."""
-    return c.orders_unknown_customer(current(spark, tables_dir), tables.customer_roster(spark, tables_dir))
+    return c.orders_unknown_customer(current(spark, tables_dir, "data_pedido", "id_cliente", "status_entrega"), tables.customer_roster(spark, tables_dir))
 
 
 def customer_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders whose customer name disagrees with the roster."""
-    return c.customer_name_mismatch(current(spark, tables_dir), customer_roster_current(spark, tables_dir))
+    return c.customer_name_mismatch(current(spark, tables_dir, "id_cliente", "nome_cliente"), customer_roster_current(spark, tables_dir))
 
 
 def segment_freight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered and cancelled freight per roster segment."""
-    return c.segment_freight_report(current(spark, tables_dir), customer_roster_current(spark, tables_dir))
+    return c.segment_freight_report(current(spark, tables_dir, "id_cliente", "status_entrega", "valor_frete"), customer_roster_current(spark, tables_dir))
 
 
 def top_cities_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three delivery cities with the most delivered freight per category."""
-    return c.top_cities_per_category(current(spark, tables_dir))
+    return c.top_cities_per_category(current(spark, tables_dir, "categoria", "cidade_entrega", "status_entrega", "valor_frete"))
 
 
 _ROSTER_CURRENT = """

@@ -14,16 +14,17 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import ingest, reports
 from orderlake.sources.sinks import write_csv_report
 from orderlake.sources.tables import spread_partitions
-from orderlake.sources.text_files import scan_text_lines
+from orderlake.sources.text_files import text_lines
 
 
 def read_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
     if text:
-        return spread_partitions(scan_text_lines(spark, path))
+        return text_lines(spark, path).withColumn("line_no", F.lit(None).cast("long"))  # no report needs it
     return spread_partitions(spark.read.parquet(path))
 
 

@@ -58,17 +58,17 @@ def item_category_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def freight_per_kg_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered freight per kilogram shipped, per category."""
-    return i.freight_per_kg_by_category(current(spark, tables_dir), tables.product_catalog(spark, tables_dir))
+    return i.freight_per_kg_by_category(current(spark, tables_dir, "itens_pedido", "categoria", "status_entrega", "valor_frete"), tables.product_catalog(spark, tables_dir))
 
 
 def frequent_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product pairs bought together in many current orders."""
-    return i.frequent_product_pairs(i.order_product_sets(current(spark, tables_dir)))
+    return i.frequent_product_pairs(i.order_product_sets(current(spark, tables_dir, "itens_pedido")))
 
 
 def product_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase rules with support, confidence and lift from frequent pairs."""
-    return i.product_association_rules(i.order_product_sets(current(spark, tables_dir)))
+    return i.product_association_rules(i.order_product_sets(current(spark, tables_dir, "itens_pedido")))
 
 
 ITEMS_SQL = """

@@ -35,7 +35,7 @@ def conflicting_order_versions(spark: SparkSession, tables_dir: str) -> DataFram
 
 def freight_report_current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The freight report counting each order once, at its latest status."""
-    cur = current(spark, tables_dir).where(F.col("status_entrega").isin(CANCELLED, DELIVERED))
+    cur = current(spark, tables_dir, "categoria", "status_entrega", "valor_frete").where(F.col("status_entrega").isin(CANCELLED, DELIVERED))
     return cur.groupBy("status_entrega", "categoria").agg(
         F.count(F.lit(1)).alias("orders"), rounded_sum("valor_frete").alias("total_frete")
     )
@@ -43,7 +43,7 @@ def freight_report_current_orders(spark: SparkSession, tables_dir: str) -> DataF
 
 def cancellation_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of current orders cancelled rather than delivered, per order month."""
-    cur = current(spark, tables_dir).where(
+    cur = current(spark, tables_dir, "data_pedido", "status_entrega").where(
         F.col("status_entrega").isin(CANCELLED, DELIVERED) & F.col("data_pedido").isNotNull()
     )
     agg = cur.groupBy(analytics.order_month().alias("order_month")).agg(
@@ -70,7 +70,7 @@ def stuck_in_transit_orders(spark: SparkSession, tables_dir: str, days: int = 30
     t = manifest.join(delivered_files, "export_file", "left_semi").select(F.max("exported_at")).scalar()
     waited = F.unix_micros(F.lit(t)) - F.unix_micros(F.col("exported_at"))
     day_us = 86400 * 1_000_000
-    cur = current(spark, tables_dir).where(
+    cur = current(spark, tables_dir, "id_cliente", "data_pedido", "status_entrega").where(
         (F.col("status_entrega") == "em_transito") & F.col("exported_at").isNotNull()
     )
     return cur.where(waited > days * day_us).select(
@@ -137,7 +137,7 @@ def stratified_order_sample(spark: SparkSession, tables_dir: str, fraction: floa
     """A reproducible 1% sample of current orders in every status."""
     from orderlake.operators.sampling import stratified_sample
 
-    cur = current(spark, tables_dir)
+    cur = current(spark, tables_dir, "categoria", "status_entrega", "valor_frete")
     return stratified_sample(cur, "status_entrega", fraction, seed).select(
         "id_pedido", "status_entrega", "categoria", "valor_frete"
     )

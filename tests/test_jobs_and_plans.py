@@ -189,6 +189,29 @@ def test_scan_text_lines_numbers_lines_exactly(spark, scratch_dir):
     assert got == sorted(want)
 
 
+def test_one_large_text_file_is_numbered_by_many_tasks(spark, scratch_dir):
+    from orderlake.sources.text_files import scan_text_lines, text_lines
+
+    want = [f"{i},{'x' * (i * 37 % 211)}" for i in range(5000)]
+    with open(f"{scratch_dir}/large.csv", "w", encoding="utf-8") as fh:
+        fh.write("\ufeff" + "\n".join(want) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        assert text_lines(spark, scratch_dir).rdd.getNumPartitions() > 5
+        got = {r.line_no: r.line for r in scan_text_lines(spark, scratch_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == dict(enumerate(want, 1))
+
+
+def test_jobs_on_current_orders_shuffle_only_their_fields(spark, tables_dir):
+    from orderlake.plans import orders
+
+    plan = plan_text(orders.cancellation_rate_by_month(spark, tables_dir))
+    assert "itens_pedido" not in plan and "nome_cliente" not in plan and "cidade_entrega" not in plan
+
+
 def test_spread_leaves_partitioned_inputs_alone(spark, tables_dir, scratch_dir):
     many = scratch_dir + "/many"
     spark.read.parquet(src.table_path(tables_dir, src.ORDER_EXPORT_LINES)).repartition(24).write.parquet(many)

@@ -137,6 +137,21 @@ def test_stream_latest_state(spark, scratch_dir, order):
     assert not diff_frames(spark_result(latest_state.read_current_orders(spark, scratch_dir + "/new")), exp)
 
 
+@pytest.mark.parametrize("order", [["d.csv", "c.csv", "b.csv", "a.csv"], ["a.csv", "b.csv", "c.csv", "d.csv"]])
+def test_merge_of_deliveries_keeps_the_newest_version(spark, scratch_dir, order):
+    m, table = manifest(spark), None
+    for i, name in enumerate(order):
+        delivery = ingest.clean_orders(all_lines(spark).where(F.col("export_file") == name))
+        versions.merge_order_versions(table, delivery, m).write.parquet(f"{scratch_dir}/{i}")
+        table = spark.read.parquet(f"{scratch_dir}/{i}")
+    got = {r.id_pedido: (r.status_entrega, r.versions, r.export_file) for r in table.collect()}
+    # d.csv is not in the manifest, so it counts as the earliest file
+    assert got == {
+        "1": ("entregue", 3, "b.csv"), "2": ("entregue", 2, "c.csv"), "3": ("cancelado", 1, "a.csv"),
+        "4": ("entregue", 1, "b.csv"), "6": ("entregue", 1, "c.csv"), "8": ("entregue", 1, "d.csv"), "9": ("entregue", 1, "d.csv"),
+    }
+
+
 def brute_late(spark, delay=30):
     clean = {(r.export_file, r.line_no): r for r in ingest.clean_orders(all_lines(spark)).collect()}
     order = sorted(EXPORTED, key=lambda f: (EXPORTED[f], f)) + sorted(f for f in FILES if f not in EXPORTED)
