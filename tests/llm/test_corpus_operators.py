@@ -146,6 +146,15 @@ def test_nearest_vectors_against_all_pairs(spark):
         assert [i for _, i, _ in sorted(found)] == best and np.allclose([s for *_, s in sorted(found)], scores[best])
 
 
+def test_curves_are_added_until_neighbours_are_found(spark):
+    x = np.random.default_rng(6).normal(size=(3000, 32))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest_vectors(df, F.col("vec_id") % 20 == 0, curves=3, window=100).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = {(q, i) for q in range(0, 3000, 20) for i in np.argsort(-(unit @ unit[q]))[1:6].tolist()}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_main_text_of_pages(spark):
     html = (
         "<html><head><title>no</title><script>var t='</p>';</script></head><body><header>top</header><nav><ul><li>menu</ul></nav>"
