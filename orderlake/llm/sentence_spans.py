@@ -1,15 +1,19 @@
-"""Remove passages that repeat across documents, by runs of sentences.
+"""Remove passages that repeat across documents, by runs of sentences and of words.
 
-Every run of consecutive sentences is hashed and counted over the whole corpus.
-The first place of a repeated run stays; the sentences of every other place are
-removed.
+Every short run of consecutive sentences is hashed and counted over the whole
+corpus. Passages that begin and end within long sentences are found by runs of
+words, which start at places that the words there alone decide, so that all copies
+of a passage have the same ones. The first place of a repeated run stays; the text
+of every other place is removed.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,13 @@ from pyspark.sql import types as T
 
 from orderlake.llm.common import by_text_size, read_table, save_step
 
-#: A sentence ends after these marks before white space, or after a line break.
-SENTENCE_END = re.compile(r"(?<=[.!?…。！？])(?=\s)|(?<=\n)")
+#: A sentence ends after these marks before white space, or after a line break; the
+#: rest of its line and blank lines belong to it if there is nothing else on them.
+SENTENCE_END = re.compile(r"(?:(?<=[.!?…。！？])(?=\s)|(?<=\n))(?![^\S\n]*(?:\n|\Z))")
+#: A run of words has RUN_WORDS; of each START_AMONG words in a row, one at least starts
+#: a run. So every passage of over 50 words holds a run that its copies have too.
+RUN_WORDS, START_AMONG = 32, 20
+SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
 def sentences_of(text: str | None) -> list[str]:
@@ -28,45 +37,120 @@ def sentences_of(text: str | None) -> list[str]:
     return SENTENCE_END.split(text) if text else []
 
 
+def _placed_sentences(text: str | None) -> list[tuple[int, int, str]]:
+    """(start, end, sentence without white space around it) of each that isn't blank."""
+    found, at = [], 0
+    for s in sentences_of(text):
+        if plain := s.strip():
+            found.append((at, at + len(s), plain))
+        at += len(s)
+    return found
+
+
+def sentence_runs(text: str, run: int, least_chars: int) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, content) of the shortest runs of ``run`` sentences and
+    ``least_chars`` characters or more, from each sentence on and up to each."""
+    placed = _placed_sentences(text)
+    before = [0]
+    for *_, plain in placed:
+        before.append(before[-1] + len(plain) + 1)
+
+    def enough(i: int, j: int) -> bool:
+        return j - i >= run and before[j] - before[i] - 1 >= least_chars
+
+    i = 0
+    for j in range(1, len(placed) + 1):
+        first = i
+        while enough(i, j):
+            i += 1
+        # those from ``first`` on reach their length here; the last is the shortest up to here
+        starts = range(first, i) if i > first else [i - 1] if i else []
+        for start in starts:
+            yield placed[start][0], placed[j - 1][1], "\n".join(p[2] for p in placed[start:j]).encode()
+
+
+def word_runs(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, content) of runs of ``RUN_WORDS`` words, white space aside."""
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    seen = np.flatnonzero(~SPACE[np.minimum(letters, len(SPACE) - 1)])
+    starts = np.flatnonzero(np.diff(seen, prepend=-2) > 1)
+    if len(starts) < RUN_WORDS:
+        return
+    plain = letters[seen]
+    plain[starts] |= 1 << 24  # keeps words apart without the white space
+    ahead = np.append(plain, np.zeros(8, np.uint32)).astype(np.uint64)
+    value = np.zeros(len(starts), np.uint64)
+    for k in range(8):
+        value = (value ^ ahead[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+        value ^= value >> np.uint64(31)
+    windows = np.lib.stride_tricks.sliding_window_view(value, START_AMONG)
+    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    chosen = chosen[chosen <= len(starts) - RUN_WORDS]
+    edges = np.append(starts, len(plain))
+    ends_at = np.append(0, seen + 1)  # where the letter before each one ends
+    first, after = edges[chosen], edges[chosen + RUN_WORDS]
+    for i, j, start, end in zip(first.tolist(), after.tolist(), ends_at[first].tolist(), ends_at[after].tolist()):
+        yield start, end, plain[i:j].tobytes()
+
+
+def _without(text: str, ranges: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without these ranges, and how many sentences went whole."""
+    starts, ends = [], []
+    for start, end in sorted(ranges):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    gone = 0
+    for start, end, plain in _placed_sentences(text):
+        begin = text.index(plain, start)
+        at = bisect_right(starts, begin) - 1
+        gone += at >= 0 and ends[at] >= begin + len(plain)
+    return "".join(text[i:j] for i, j in zip([0, *ends], [*starts, len(text)])), gone
+
+
 def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80) -> DataFrame:
     """All rows and columns of ``docs`` (doc_id, text and others), with ``text``
-    left without repeated passages, and sentences, removed_sentences and
-    removed_chars.
-
-    A run of ``run`` sentences repeats if the same sentences stand together
-    elsewhere, white space around them aside; it must have ``least_chars``
-    characters, which leaves alone stock phrases of a few words. The place that
-    stays is in the row with the smallest doc_id (null first), then the earliest
-    in it. Of repeated rows one keeps its text. A null text stays null; texts
-    with fewer sentences than a run are kept whole."""
+    left without repeated passages, and sentences, removed_sentences (those removed
+    whole) and removed_chars.
+
+    A passage repeats if the same sentences stand together elsewhere, white space
+    around them aside: ``run`` or more with ``least_chars`` characters or more, which
+    leaves alone stock phrases of a few words. So does one of over 50 words wherever
+    its sentences begin and end; up to ``START_AMONG`` words at either end of it may
+    stay. The place that stays is in the row with the smallest doc_id (null first),
+    then the earliest in it. Of repeated rows one keeps its text. A null text stays
+    null."""
     added = ["sentences", "removed_sentences", "removed_chars"]
     docs = docs.drop(*added, "row_number_")
     rows = save_step(docs.withColumn("row_number_", F.monotonically_increasing_id()), "numbered-rows")
 
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in by_text_size(batches):
-            row, place, hashes = [], [], []
+            row, starts, ends, hashes = [], [], [], []
             for i, text in enumerate(b.column("text").to_pylist()):
-                plain = [s.strip() for s in sentences_of(text)]
-                for at in range(len(plain) - run + 1):
-                    span = "\n".join(plain[at : at + run])
-                    if len(span) >= least_chars:
-                        row.append(i)
-                        place.append(at)
-                        hashes.append(blake2b(span.encode(), digest_size=16).digest())
+                for start, end, content in chain(sentence_runs(text, run, least_chars), word_runs(text)) if text else ():
+                    row.append(i)
+                    starts.append(start)
+                    ends.append(end)
+                    hashes.append(blake2b(content, digest_size=16).digest())
             h = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
             own = b.select(["doc_id", "row_number_"]).take(pa.array(row, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(place, pa.int32()), pa.array(h[:, 0]), pa.array(h[:, 1])], ["doc_id", "row_number_", "at", "h", "h2"])
+            yield pa.RecordBatch.from_arrays(
+                [*own.columns, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(h[:, 0]), pa.array(h[:, 1])],
+                ["doc_id", "row_number_", "start", "end", "h", "h2"],
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans = (
         rows.select("doc_id", "row_number_", "text")
-        .mapInArrow(spans_of, f"doc_id {kind}, row_number_ long, at int, h long, h2 long")
-        .select("h", "h2", F.struct("doc_id", "row_number_", "at").alias("place"))
+        .mapInArrow(spans_of, f"doc_id {kind}, row_number_ long, start int, end int, h long, h2 long")
+        .select("h", "h2", F.struct("doc_id", "row_number_", "start", "end").alias("place"))
     )
     first = spans.groupBy("h", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = spans.join(first.select("h", "h2", "first"), ["h", "h2"]).where("place <> first")
-    removed = repeated.groupBy(F.col("place.row_number_").alias("in_row")).agg(F.collect_list("place.at").alias("runs_"))
+    removed = repeated.groupBy(F.col("place.row_number_").alias("in_row")).agg(F.collect_list(F.struct("place.start", "place.end")).alias("runs_"))
 
     plain = T.StructType([*docs.schema, *(T.StructField(c, T.LongType()) for c in added)])
     text_at, width, names = docs.columns.index("text"), len(docs.columns), plain.names
@@ -74,11 +158,10 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in by_text_size(batches):
             texts, counts = [], []
-            for text, starts in zip(b.column(text_at).to_pylist(), b.column("runs_").to_pylist()):
-                sentences = sentences_of(text)
-                gone = {i for s in starts or () for i in range(s, s + run)}
-                texts.append(text if not gone else "".join(s for i, s in enumerate(sentences) if i not in gone))
-                counts.append((len(sentences), len(gone), sum(len(sentences[i]) for i in gone)))
+            for text, runs in zip(b.column(text_at).to_pylist(), b.column("runs_").to_pylist()):
+                left, gone = _without(text, [(r["start"], r["end"]) for r in runs]) if runs else (text, 0)
+                texts.append(left)
+                counts.append((len(_placed_sentences(text)), gone, len(text or "") - len(left or "")))
             columns = b.columns[:width]
             columns[text_at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(c, pa.int64()) for c in zip(*counts))], names=names)

@@ -113,6 +113,24 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert (got[2].text, got[4].text, got[5].text) == (rows[2][1], None, "")
 
 
+def test_passages_of_short_lines_or_long_sentences_are_found(spark):
+    rng = random.Random(12)
+    lines = "\n".join(words(rng, 2) for _ in range(40))  # no two lines have 80 characters
+    unbroken = words(rng, 51)
+    rows = [
+        (1, f"{words(rng, 9)}.\n{lines}\n{words(rng, 9)}"), (2, f"{words(rng, 30)}.\n{lines}\nOwn end"),
+        (3, f"{words(rng, 25)} {unbroken} {words(rng, 25)}"), (4, f"{words(rng, 40)} {unbroken}  {words(rng, 3)}"),
+        (5, f"{'a' * 90}.\nOwn line here."), (6, f"{'a' * 90}.\nAnother line."),
+    ]
+    got = {r.doc_id: r for r in sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == rows[i - 1][1] for i in (1, 3, 5, 6))  # one repeated sentence is no passage
+    assert got[2].text == rows[1][1].replace(f"{lines}\n", "") and got[2].removed_sentences == 40
+    assert len(got[4].text.split()) <= 94 - sentence_spans.RUN_WORDS and got[4].text.startswith(rows[3][1][:200])
+    for n in range(40):  # wherever a passage of 51 words stands, its copies share a run
+        runs = [{c for *_, c in sentence_spans.word_runs(f"{words(rng, n)} {unbroken} {words(rng, k)}")} for k in (0, 35)]
+        assert runs[0] & runs[1]
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     def run():
         return source_mixing.mix_sources(docs, range_rows=2).collect()
