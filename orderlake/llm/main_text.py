@@ -4,7 +4,9 @@ A page is read as blocks of text, each with the path of tags from the root to
 it. Text length and punctuation are added up for each tag path and set against
 the number of blocks on it: articles have few, long, punctuated blocks, menus
 many short ones. The two ratios are smoothed with those of the surrounding
-path, fused into one value, and paths well below the best one are left out.
+path and fused into one value. The best path leads to the element that holds the
+article, and all text in that element is kept, however short: lists, quotations,
+captions, small sections. Outside it, paths well below the best one are left out.
 Parts that the page itself marks as something else (navigation, forms, adverts,
 reader comments and the like) are never read.
 """
@@ -23,7 +25,7 @@ from orderlake.llm.common import by_text_size, read_table
 
 # elements whose content is not text of the page
 RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "math", "object"}
-ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "select", "button", "head", "figcaption"}
+ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "select", "button", "head"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -32,7 +34,7 @@ INLINE = {
 }
 # a paragraph ends where one of these begins
 ENDS_P = {
-    "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4",
+    "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4",
     "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
 }
 SAME_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -51,33 +53,36 @@ UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？؟]")
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """(tag path, text) of each non-empty block in page order; character
-    references decoded, white space made one space. Unclosed and stray tags
+def text_blocks(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """(tag path, where each tag of it stands in the page, text) of each non-empty
+    block in page order; character references decoded, white space made one space. Unclosed and stray tags
     are taken as browsers take them in the common cases."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []
     path: list[str] = []
+    opened: list[int] = []
     skipped = 0  # path length at which the part being skipped began, or 0
     held: list[str] = []
     held_path: tuple[str, ...] = ()
+    held_opened: tuple[int, ...] = ()
 
     def flush() -> None:
         if held and (text := " ".join(unescape("".join(held)).split())):
-            blocks.append((held_path, text))
+            blocks.append((held_path, held_opened, text))
         held.clear()
 
     def keep(text: str) -> None:
-        nonlocal held_path
+        nonlocal held_path, held_opened
         if not skipped and text:
             if not held:
                 held_path = tuple(t for t in path if t.partition(".")[0] not in INLINE)
+                held_opened = tuple(n for t, n in zip(path, opened) if t.partition(".")[0] not in INLINE)
             held.append(text)
 
     def close(upto: int) -> None:
         nonlocal skipped
         if any(t.partition(".")[0] not in INLINE for t in path[upto:]):
             flush()
-        del path[upto:]
+        del path[upto:], opened[upto:]
         if skipped > upto:
             skipped = 0
 
@@ -118,6 +123,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             flush()
         named = " ".join(filter(None, (x for g in NAMED.findall(m[3]) for x in g)))
         path.append(f"{tag}.{named}" if named else tag)
+        opened.append(m.start())
         within = any(t.partition(".")[0] in ("article", "main") for t in path[:-1])
         other = tag in ASIDE or tag == "header" and not within or OTHER.search(named) and tag not in ("html", "body", "article", "main")
         if not skipped and (other or UNSEEN.search(m[3])):
@@ -129,28 +135,53 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return blocks
 
 
-def content_blocks(blocks: list[tuple[tuple[str, ...], str]], threshold: float = 0.2) -> list[str]:
-    """The blocks on content paths. A path's value is the geometric mean of its
+def _value(r: list[float]) -> float:
+    """Of [characters, punctuation marks, blocks]."""
+    return ((r[0] / r[2]) * (r[1] / r[2] + 0.1)) ** 0.5 * r[0] ** 0.5
+
+
+def _content_root(text_path: tuple[str, ...], ratios: dict[tuple[str, ...], list[float]]) -> tuple[str, ...]:
+    """The path of the element that holds the article with text on ``text_path``: the
+    outermost article, else main, else the one whose whole text has the highest value."""
+    for name in ("article", "main"):
+        for i, tag in enumerate(text_path, 1):
+            if tag.partition(".")[0] == name:
+                return text_path[:i]
+    best = text_path[:-1]
+    held = [[0.0, 0.0, 0.0] for _ in range(len(best) + 1)]
+    for path, r in ratios.items():
+        for i in range(len(best) + 1):
+            if path[:i] != best[:i]:
+                break
+            for k in range(3):
+                held[i][k] += r[k]
+    return best[: max(range(len(best) + 1), key=lambda i: (_value(held[i]), i))]
+
+
+def content_blocks(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]], threshold: float = 0.2) -> list[str]:
+    """The blocks of the article. A path's value is the geometric mean of its
     text and punctuation ratios after smoothing; the block elements around the
-    text (the path without its last tag) carry the smoothed ratios, so headings
-    and short paragraphs stand or fall with what surrounds them."""
+    text (the path without its last tag) carry the smoothed ratios. All blocks in the
+    element that holds the best path's article are kept, and others whose path has
+    ``threshold`` of the best value."""
     ratios: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for path, text in blocks:
+    for path, _, text in blocks:
         r = ratios[path]
         r[0] += len(text)
         r[1] += len(PUNCTUATION.findall(text))
         r[2] += 1
+    if not ratios:
+        return []
     around: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     for path, r in ratios.items():
         for k in range(3):
             around[path[:-1]][k] += r[k]
-
-    def value(r: list[float]) -> float:
-        return ((r[0] / r[2]) * (r[1] / r[2] + 0.1)) ** 0.5 * r[0] ** 0.5
-
-    values = {path: value(r) for path, r in around.items()}
-    best = max(values.values(), default=0.0)
-    return [text for path, text in blocks if values[path[:-1]] >= threshold * best]
+    values = {path: _value(r) for path, r in around.items()}
+    best = max(values, key=values.__getitem__)
+    leading = max((path for path in ratios if path[:-1] == best), key=lambda path: ratios[path][0])
+    depth = len(_content_root(leading, ratios))
+    roots = {opened[:depth] for path, opened, _ in blocks if path == leading}
+    return [text for path, opened, text in blocks if opened[:depth] in roots or values[path[:-1]] >= threshold * values[best]]
 
 
 def main_text(html: str | None, threshold: float = 0.2) -> str:

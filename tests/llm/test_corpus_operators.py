@@ -185,6 +185,20 @@ def test_main_text_of_pages(spark):
     assert got[2] == got[3] == ("", 0) and got[4][0] == "Open <end" and got[5][0] == "no tags, just text."
 
 
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_short_parts_of_a_long_article_stay(holder):
+    long = ["So it goes, on and on. " * 17 + str(i) for i in range(20)]
+    parts = [
+        "<header><h1>Headline</h1></header>", *(f"<p>{t}</p>" for t in long), "<ul><li>one<li>two</ul>", "<blockquote><p>Quoted.</p></blockquote>",
+        "<figure><img src=a><figcaption>Caption</figcaption></figure>", "<section id=end><p>Last words.</p></section>",
+    ]
+    if holder == "div":
+        parts[0] = "<div><h1>Headline</h1></div>"  # a header outside article and main is the page's
+    page = f"<body><div><ul><li>Home<li>News</ul></div><{holder}>{''.join(parts)}<nav>next</nav><div class=ad>Buy!</div></{holder}><div><ul><li>Imprint</ul></div>"
+    assert main_text.main_text(page).split("\n\n") == ["Headline", *(t.strip() for t in long), "one", "two", "Quoted.", "Caption", "Last words."]
+    assert main_text.main_text("<div><ul><li>Home</ul></div><article>Bare text, long enough.<ul><li>one</ul></article>") == "Bare text, long enough.\n\none"
+
+
 def test_additive_model_learns_a_pair(spark):
     rng = np.random.default_rng(9)
     x = rng.uniform(size=(3000, 3))
