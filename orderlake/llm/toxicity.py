@@ -29,6 +29,8 @@ from orderlake.llm.quality import fold
 WINDOW, STRIDE = 32, 16
 WORD = re.compile(r"\w+")
 INPUTS = 4
+#: A document counts as toxic from this score on.
+TOXIC_FROM = 0.3
 
 
 def words_of(text: str | None) -> list[str]:
@@ -278,5 +280,5 @@ def documents_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import (
     bwt, decontamination, elias_fano, main_text, quality, repeated_bytes, sentence_spans, shingle_join, source_mixing,
     toxicity, vector_search,
@@ -238,6 +239,14 @@ def test_scores_on_held_out_labels(spark, data_root, job, label):
     assert np.mean([p == t for p, t in held]) > 0.95
 
 
+def test_documents_called_toxic_leave_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *a: None)
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda *a: None)
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, model: docs.withColumn("toxicity", F.col("doc_id") / 10))
+    docs = spark.range(10).withColumnRenamed("id", "doc_id")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()) == [0, 1, 2]
+
+
 def test_token_files_hold_what_the_tokenizer_gives(docs, spark, scratch_dir):
     import os
 
