@@ -15,6 +15,7 @@ lies within the window too.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,9 +33,12 @@ NEAR = 20
 
 
 class ByteEncoder:
-    """Encodes texts with a byte-level tokenizer file, whole or in parts."""
+    """Encodes texts with a byte-level tokenizer file, whole or in parts.
 
-    def __init__(self, tokenizer_file: str):
+    No id holds characters from both sides of a single space, so what stands between
+    two of them is encoded once and remembered, up to about ``remembered`` characters."""
+
+    def __init__(self, tokenizer_file: str, remembered: int = 2_000_000):
         # one thread a task: Spark already runs a task on every core
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -42,6 +46,9 @@ class ByteEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.remembered = remembered
+        self.words: dict[str, bytes] = {}
+        self.held = 0
         added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.whole_strings = [s for s in added.values() if len(s) > 1]
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
@@ -50,8 +57,27 @@ class ByteEncoder:
             self.bytes_of[i] = added[i].encode() if i in added else bytes(map(byte_of.__getitem__, token))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        # several spaces are one word, so texts that have them are not cut
+        split = [[t] if "  " in t or t[-1:] == " " else t.split(" ") for t in texts]
+        known = self.words
+        self._remember({w for ws in split for w in ws[1:] if w not in known})
+        starts = self._ids([ws[0] for ws in split])
+        found = [np.frombuffer(b"".join([start, *map(known.__getitem__, ws[1:])]), "<u4") for start, ws in zip(starts, split)]
+        if self.held > self.remembered:
+            known.clear()
+            self.held = 0
+        return found
+
+    def _remember(self, words: set[str]) -> None:
+        ordered = list(words)
+        self.held += sum(map(len, ordered))
+        for i in range(0, len(ordered), 10_000):
+            part = ordered[i : i + 10_000]
+            self.words.update(zip(part, self._ids([" " + w for w in part])))
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4") for e in found]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
 
     def as_bytes(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))

@@ -137,7 +137,8 @@ def test_joined_parts_equal_the_whole(tokenizer_file):
         text = "".join(rng.choice(some) for _ in range(rng.choice([20, 300]))) + rng.choice(some) * rng.choice([0, 200])
         parts = encoder.halves(text, rng.choice([7, 40]))
         assert "".join(parts) == text
-        whole = encoder.encode([text])[0].tolist()
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text])[0].tolist() == whole
         assert encoder.join_all(encoder.encode(parts)).tolist() == whole
         assert encoder.as_bytes(np.array(whole)).decode() == encoder.tokenizer.decode(whole, skip_special_tokens=False)
 
@@ -148,6 +149,6 @@ def test_encoding_and_decoding_of_documents(spark, tokenizer_file):
     texts = [None, "", "one two", "one two", " " * 5000 + "x", unsplit, unsplit, "Grüße, 漢字! " * 900]
     docs = spark.createDataFrame([(i or None, t, 1, b"clash") for i, t in enumerate(texts)], "doc_id long, text string, row int, ids binary")
     found = decode_ids(encode_texts(docs, tokenizer_file, part_chars=1000), tokenizer_file).collect()
-    expected = Counter((i or None, encoder.encode([t or ""])[0].tobytes(), t or "") for i, t in enumerate(texts))
+    expected = Counter((i or None, np.array(encoder.tokenizer.encode(t or "").ids, "<u4").tobytes(), t or "") for i, t in enumerate(texts))
     assert Counter((r.doc_id, bytes(r.ids), r.text) for r in found) == expected
     assert encode_texts(docs.limit(0), tokenizer_file).count() == 0
