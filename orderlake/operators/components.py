@@ -24,10 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).head())
 
-    # a is always the larger end
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    # a is always the larger end; saved at once, so that what made the links runs once
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     nodes_alone = links.where("a = b").select("a")
-    links = links.where("a <> b").distinct().checkpoint()
+    links = links.where("a <> b")
     before, now = None, state(links)
     while before != now and now[0]:
         both = links.union(links.select("b", "a"))
