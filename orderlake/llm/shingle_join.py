@@ -88,7 +88,10 @@ def linked_to(linked: np.ndarray) -> np.ndarray:
 
 def candidate_links(texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect all texts whose samples agree loosely and that
-    meet in a bucket; ``texts`` has text_key and samples, one row per text."""
+    meet in a bucket; ``texts`` has text_key, samples and sketch, one row per text.
+
+    Only one byte of each sample goes to the buckets; different samples have the same
+    one once in 256 times, which makes texts look hardly more alike."""
     nodes = texts.select(
         "text_key", "samples", F.posexplode(F.slice("samples", 1, RUNS)).alias("run", "first")
     ).select("text_key", "run", F.xxhash64("run", "first").alias("path"))
@@ -119,7 +122,7 @@ def candidate_links(texts: DataFrame) -> DataFrame:
             if len(group) < 2:
                 continue
             keys = group.column("text_key").to_pylist()
-            samples = np.array(group.column("samples").combine_chunks().flatten()).reshape(len(keys), SAMPLES)
+            samples = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(keys), SAMPLES)
             alike = np.stack([(samples == s).mean(axis=1) >= LOOSE for s in samples])
             for i, first in enumerate(linked_to(alike).tolist()):
                 if i != first:
@@ -131,8 +134,8 @@ def candidate_links(texts: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
 
     return (
-        together.join(texts, "text_key")
-        .select("path", "text_key", "samples")
+        together.join(texts.select("text_key", "sketch"), "text_key")
+        .select("path", "text_key", "sketch")
         .repartition("path")
         .sortWithinPartitions("path")
         .mapInArrow(compare, "a binary, b binary")
@@ -149,7 +152,7 @@ def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, (_, column) = owner[order], np.unique(column[order], return_inverse=True)
     out = np.zeros((len(sets), len(sets)), np.float32)
-    cuts = np.searchsorted(column, np.arange(0, column[-1] + 2048, 2048)) if len(column) else []
+    cuts = np.searchsorted(column, np.arange(0, column[-1] + 2049, 2048)) if len(column) else []
     for k, (i, j) in enumerate(zip(cuts, cuts[1:])):
         part = np.zeros((len(sets), 2048), np.float32)
         part[owner[i:j], column[i:j] - 2048 * k] = 1
@@ -225,13 +228,17 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         hashes = WordHashes()
         for b in by_text_size(batches):
             sets = [shingle_hashes(t, hashes) for t in b.column("text").to_pylist()]
-            samples = pa.array([sample(s) if len(s) else None for s in sets], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("text_key"), samples], ["doc_id", "text_key", "samples"])
+            samples = [sample(s) if len(s) else None for s in sets]
+            sketches = [None if s is None else s.astype(np.uint8).tobytes() for s in samples]
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id"), b.column("text_key"), pa.array(samples, pa.list_(pa.int32())), pa.array(sketches, pa.binary())],
+                ["doc_id", "text_key", "samples", "sketch"],
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", "text", text_key().alias("text_key"))
-    rows = save_step(keyed.mapInArrow(sketch, f"doc_id {kind}, text_key binary, samples array<int>"), "text-samples")
-    texts = rows.where("samples is not null").groupBy("text_key").agg(F.first("samples").alias("samples"))
+    rows = save_step(keyed.mapInArrow(sketch, f"doc_id {kind}, text_key binary, samples array<int>, sketch binary"), "text-samples")
+    texts = rows.where("samples is not null").groupBy("text_key").agg(F.first("samples").alias("samples"), F.first("sketch").alias("sketch"))
     loose = connected_components(candidate_links(texts))
     copies = rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least_id"), F.first("samples").isNull().alias("empty"))
     members = loose.join(copies, F.col("node") == F.col("text_key")).select("component", "node", "copies")
@@ -273,15 +280,16 @@ def keep_one_of_each_class(docs: DataFrame, least: float = 0.8) -> DataFrame:
     chosen = classes.where("class_key is not null").groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     wordless = classes.where("class_key is null").select("doc_id", "text_key").distinct()
     stay = save_step(
-        chosen.select(F.col("first.doc_id").alias("id_"), F.col("first.text_key").alias("key_"), F.lit(True).alias("once_"))
-        .union(wordless.withColumn("once_", F.lit(False))),
+        chosen.select(F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"), F.lit(True).alias("once"))
+        .union(wordless.withColumn("once", F.lit(False))),
         "kept-documents",
     )
     # equal rows are told apart by their number among each other
-    nth = F.row_number().over(W.partitionBy("key_", "id_").orderBy("key_"))
+    nth = F.row_number().over(W.partitionBy("key", "id").orderBy("key"))
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"))
     return (
-        docs.join(stay, (text_key() == F.col("key_")) & F.col("doc_id").eqNullSafe(F.col("id_")))
-        .withColumn("nth_", nth).where(~F.col("once_") | (F.col("nth_") == 1)).select(*docs.columns)
+        rows.join(stay, (F.col("text_key") == F.col("key")) & F.col("row.doc_id").eqNullSafe(F.col("id")))
+        .withColumn("nth", nth).where(~F.col("once") | (F.col("nth") == 1)).select("row.*")
     )
 
 

@@ -127,17 +127,17 @@ def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """The documents of the mix: rows of ``docs`` with all their columns, each as
     often as the mix takes it. Documents stay whole: one that the mix takes in part
     is in if it takes half of it at least. Rows without words are left out."""
-    of_row = W.partitionBy("key_").orderBy("key_")
+    of_row = W.partitionBy("key").orderBy("key")
     times = mix_sources(docs, seed=seed, **options).where("taken > 0").select(
-        F.col("row_key").alias("key_"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times_")
+        F.col("row_key").alias("key"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times")
     )
     # equal rows are paired off by number
-    times = times.withColumn("nth_", F.row_number().over(of_row)).where("times_ > 0").withColumnRenamed("key_", "taken_key_")
-    numbered = docs.withColumn("key_", row_key(seed)).withColumn("row_", F.row_number().over(of_row))
+    times = times.withColumn("nth", F.row_number().over(of_row)).where("times > 0").withColumnRenamed("key", "taken_key")
+    rows = docs.select(row_key(seed).alias("key"), F.struct("*").alias("row")).withColumn("place", F.row_number().over(of_row))
     return (
-        numbered.join(times, (F.col("key_") == F.col("taken_key_")) & (F.col("row_") == F.col("nth_")))
-        .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("times_"))))
-        .select(*docs.columns)
+        rows.join(times, (F.col("key") == F.col("taken_key")) & (F.col("place") == F.col("nth")))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("row.*")
     )
 
 

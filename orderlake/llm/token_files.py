@@ -9,7 +9,8 @@ where documents begin and the document ids as Elias-Fano sequences:
     then          the ids, the document starts (one more than documents, the last
                   is the number of ids), the document ids; a final line feed
 
-All numbers are little-endian. Sorted by name, the files are in document order;
+All numbers are little-endian. The files are in document order by the two numbers in
+their names, that of the task and that of the file within it (part-00012-...-c003);
 documents without an id come first.
 """
 
@@ -33,6 +34,8 @@ from orderlake.llm.elias_fano import EliasFano
 
 MAGIC = b"TOKENS01"
 HEAD = struct.Struct("<8sqqq")
+#: Spark's names: the number of the task, then that of the file, which gains digits from 1,000 on
+FILE_NAME = r"part-(\d+)-[^/]*-c(\d+)[^/]*$"
 
 
 # letters that normalisation leaves as they are but for their case, then marks that form no token with them
@@ -202,8 +205,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
     # one row per file: files are large, so this table stays small
     totals = docs.groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    task, number = (F.regexp_extract("file", FILE_NAME, i).cast("long") for i in (1, 2))
     before = totals.select(
-        F.col("file").alias("of"), (F.sum("n").over(W.orderBy("file")) - F.col("n")).alias("ids_before")
+        F.col("file").alias("of"), (F.sum("n").over(W.orderBy(task, number)) - F.col("n")).alias("ids_before")
     )
     return docs.join(before, F.col("file") == F.col("of")).select(
         "doc_id", (F.col("ids_before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32", "file", "nth"

@@ -2,6 +2,7 @@
 exact round trips and held-out labels. All texts are invented for the tests."""
 
 import hashlib
+import os
 import random
 import zlib
 from collections import Counter
@@ -265,3 +266,42 @@ def test_token_files_hold_what_the_tokenizer_gives(docs, spark, scratch_dir):
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
     known = [r.doc_id for r in got if r.doc_id is not None]
     assert known == sorted(known) and got[0].doc_id is None
+
+
+def test_shared_shingles_at_the_edges_of_blocks():
+    for n in (1, 2048, 2049, 4097):
+        one, other = np.arange(n, dtype=np.uint64), np.arange(n + 1, dtype=np.uint64)
+        assert shingle_join.shared_shingles([one, other])[0, 1] == n
+
+
+def test_short_texts_that_differ_in_case_are_linked(spark):
+    rows = [(1, "Just Four Short words"), (2, "just four short words!"), (3, "something else")]
+    found = shingle_join.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.class_id, r.links) for r in found.collect()} == {(1, 1, 1), (2, 1, 1), (3, 3, 0)}
+
+
+def test_columns_with_the_names_of_inner_ones_stay(docs):
+    named = docs.withColumns({c: F.lit(c) for c in ("key", "id", "once", "nth", "row", "times", "place", "size", "row_key")})
+    for operator in (shingle_join.keep_one_of_each_class, source_mixing.mixed_documents):
+        plain, found = operator(docs), operator(named)
+        assert found.columns == named.columns
+        assert Counter(found.select(docs.columns).collect()) == Counter(plain.collect())
+        assert found.where("nth <> 'nth' or key <> 'key' or row <> 'row'").count() == 0
+        assert operator(named.limit(0)).count() == 0
+
+
+def test_token_files_stay_in_order_past_a_thousand(spark, scratch_dir):
+    from orderlake.llm import token_files
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(i, "word " * (i % 7)) for i in range(1100)], "doc_id long, text string")
+    rows_a_batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_a_batch)
+    spark.conf.set(rows_a_batch, "1")
+    try:
+        token_files.write_token_files(docs, f"{scratch_dir}/many", file, file_bytes=1)
+    finally:
+        spark.conf.set(rows_a_batch, before)
+    found = token_files.read_token_files(spark, f"{scratch_dir}/many").orderBy("doc_id").collect()
+    assert max(int(r.file.split("-c")[-1].split(".")[0]) for r in found) > 1000
+    assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
