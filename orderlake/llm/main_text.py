@@ -6,9 +6,9 @@ the number of blocks on it: articles have few, long, punctuated blocks, menus
 many short ones. The two ratios are smoothed with those of the surrounding
 path and fused into one value. The best path leads to the element that holds the
 article, and all text in that element is kept, however short: lists, quotations,
-captions, small sections. Outside it, paths well below the best one are left out.
-Parts that the page itself marks as something else (navigation, forms, adverts,
-reader comments and the like) are never read.
+captions, small sections, whatever they are called. Only what the page marks as
+navigation, a form, an advert or reader comments is left out there. Outside that
+element, paths well below the best one go, and so does what is named like a side part.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,44 +39,75 @@ ENDS_P = {
     "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
 }
 SAME_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 HOLDS = {"ul", "ol", "dl", "table", "body", "article", "section", "div", "main"}
-# words in class, id or role that name something other than the article
-OTHER = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|footer|masthead"
-    r"|cookies?|consent|notices?|notification|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search"
-    r"|comments?|respond|disqus|replies|reply|share|sharing|social|related|recommended|widget|hidden|complementary"
-    r"|contentinfo|navigation)(?=$|[\s_-])",
+# words in class or role of what is no part of an article wherever it stands
+FOREIGN = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor(?:ed|s)?|promo|nav|navbar|navigation|menu|breadcrumbs?|form|newsletter|subscribe|signup"
+    r"|login|comments?|respond|disqus|replies)(?=$|[\s_-])",
     re.I,
 )
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+# words in class, id or role that name a side part, unless it stands in the article
+SIDE = re.compile(
+    r"(?:^|[\s_-])(?:nav\w*|menu\w*|promo\w*|sponsor\w*|banner|sidebar\w*|side|footer|masthead|cookies?|consent|notices?|notification|alert"
+    r"|popup|modal|overlay|search|comments?|reply|share|sharing|social|related|recommended|widget|complementary|contentinfo)(?=$|[\s_-])",
+    re.I,
+)
+# as in browsers, a quote opens a value only after an equals sign
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？؟]")
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
-    """(tag path, where each tag of it stands in the page, text) of each non-empty
-    block in page order; character references decoded, white space made one space. Unclosed and stray tags
-    are taken as browsers take them in the common cases."""
-    blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []
+class Block(NamedTuple):
+    """Text of a page: its tag path, where each tag of it stands in the page, and
+    whether the page names it, or what it stands in, like a side part."""
+
+    path: tuple[str, ...]
+    opened: tuple[int, ...]
+    side: bool
+    text: str
+
+
+def attributes(source: str) -> dict[str, str]:
+    """The attributes of a tag by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def unseen(named: dict[str, str]) -> bool:
+    style = "".join(named.get("style", "").lower().split())
+    return "hidden" in named or "display:none" in style or named.get("aria-hidden", "").lower() == "true"
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The non-empty blocks of a page in order; character references decoded, white
+    space made one space. Unclosed and stray tags are taken as browsers take them in the
+    common cases. Foreign parts (see ``FOREIGN`` and ``ASIDE``) are left out."""
+    blocks: list[Block] = []
     path: list[str] = []
     opened: list[int] = []
     skipped = 0  # path length at which the part being skipped began, or 0
     held: list[str] = []
     held_path: tuple[str, ...] = ()
     held_opened: tuple[int, ...] = ()
+    sides: list[int] = []  # path lengths at which side parts began
+    held_side = False
 
     def flush() -> None:
         if held and (text := " ".join(unescape("".join(held)).split())):
-            blocks.append((held_path, held_opened, text))
+            blocks.append(Block(held_path, held_opened, held_side, text))
         held.clear()
 
     def keep(text: str) -> None:
-        nonlocal held_path, held_opened
+        nonlocal held_path, held_opened, held_side
         if not skipped and text:
             if not held:
                 held_path = tuple(t for t in path if t.partition(".")[0] not in INLINE)
                 held_opened = tuple(n for t, n in zip(path, opened) if t.partition(".")[0] not in INLINE)
+                held_side = bool(sides)
             held.append(text)
 
     def close(upto: int) -> None:
@@ -85,6 +117,8 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
         del path[upto:], opened[upto:]
         if skipped > upto:
             skipped = 0
+        while sides and sides[-1] > upto:
+            sides.pop()
 
     at = 0
     while m := TOKEN.search(html, at):
@@ -121,14 +155,20 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
                 break
         if tag not in INLINE:
             flush()
-        named = " ".join(filter(None, (x for g in NAMED.findall(m[3]) for x in g)))
+        has = attributes(m[3])
+        kind = " ".join(filter(None, (has.get("class"), has.get("role"))))
+        named = " ".join(filter(None, (kind, has.get("id"))))
         path.append(f"{tag}.{named}" if named else tag)
         opened.append(m.start())
+        if skipped or tag in ("html", "body", "article", "main"):
+            continue
         within = any(t.partition(".")[0] in ("article", "main") for t in path[:-1])
-        other = tag in ASIDE or tag == "header" and not within or OTHER.search(named) and tag not in ("html", "body", "article", "main")
-        if not skipped and (other or UNSEEN.search(m[3])):
+        if tag in ASIDE or tag == "header" and not within or FOREIGN.search(kind) or unseen(has):
             flush()
             skipped = len(path)
+        elif tag not in HEADINGS and SIDE.search(named):
+            flush()
+            sides.append(len(path))
     # a tag cut off by the end of the page is no text
     keep(re.sub(r"<[!/?a-zA-Z][^<]*\Z", "", html[at:]))
     flush()
@@ -158,17 +198,19 @@ def _content_root(text_path: tuple[str, ...], ratios: dict[tuple[str, ...], list
     return best[: max(range(len(best) + 1), key=lambda i: (_value(held[i]), i))]
 
 
-def content_blocks(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]], threshold: float = 0.2) -> list[str]:
+def content_blocks(blocks: list[Block], threshold: float = 0.2) -> list[str]:
     """The blocks of the article. A path's value is the geometric mean of its
     text and punctuation ratios after smoothing; the block elements around the
     text (the path without its last tag) carry the smoothed ratios. All blocks in the
     element that holds the best path's article are kept, and others whose path has
-    ``threshold`` of the best value."""
+    ``threshold`` of the best value unless they are side parts. Where no element but the
+    page itself holds the article's text, all blocks are judged like those others."""
+    # side parts are considered only if there is nothing else
     ratios: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for path, _, text in blocks:
-        r = ratios[path]
-        r[0] += len(text)
-        r[1] += len(PUNCTUATION.findall(text))
+    for b in [b for b in blocks if not b.side] or blocks:
+        r = ratios[b.path]
+        r[0] += len(b.text)
+        r[1] += len(PUNCTUATION.findall(b.text))
         r[2] += 1
     if not ratios:
         return []
@@ -179,9 +221,16 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]], t
     values = {path: _value(r) for path, r in around.items()}
     best = max(values, key=values.__getitem__)
     leading = max((path for path in ratios if path[:-1] == best), key=lambda path: ratios[path][0])
-    depth = len(_content_root(leading, ratios))
-    roots = {opened[:depth] for path, opened, _ in blocks if path == leading}
-    return [text for path, opened, text in blocks if opened[:depth] in roots or values[path[:-1]] >= threshold * values[best]]
+    root = _content_root(leading, ratios)
+    roots = {b.opened[: len(root)] for b in blocks if b.path == leading}
+    whole_page = all(tag.partition(".")[0] in ("html", "body") for tag in root)
+
+    def stays(b: Block) -> bool:
+        if b.opened[: len(root)] in roots and not whole_page:
+            return True
+        return b.path in ratios and values[b.path[:-1]] >= threshold * values[best]
+
+    return [b.text for b in blocks if stays(b)]
 
 
 def main_text(html: str | None, threshold: float = 0.2) -> str:

@@ -187,6 +187,28 @@ def test_main_text_of_pages(spark):
     assert got[2] == got[3] == ("", 0) and got[4][0] == "Open <end" and got[5][0] == "no tags, just text."
 
 
+LONG_PARTS = [f"So it goes, on and on, {k}. " + "More of it, as ever. " * 9 + "End." for k in range(6)]
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div id=related", "body"])
+def test_names_within_the_article_drop_nothing(holder):
+    named = (
+        "<h2 id='related-work'>Related</h2><h2 id=search-engines>Search</h2><section id=social-impact><p>Social.</p></section>"
+        "<p class=notice>Notice.</p><p title='it's fine'>Not lost.</p><p title='a > b' title=x>Nor this.</p><p class='comments'>Me too!</p>"
+    )
+    expected = [*LONG_PARTS, "Related", "Search", "Social.", "Notice.", "Not lost.", "Nor this."]
+    if holder == "body":  # no element but the page holds the text, so side parts can't be told from it
+        expected = [t for t in expected if t not in ("Social.", "Notice.")]
+    page = f"<div class=sidebar><p>Side, side.</p></div><{holder}>{''.join(f'<p>{t}' for t in LONG_PARTS)}{named}</{holder.split()[0]}><div class=cookies>Cookies, sorry.</div>"
+    assert main_text.main_text(page).split("\n\n") == expected
+
+
+def test_ratios_find_the_article_on_a_page_without_any_names():
+    text = "".join(f"<p>{t}</p>" for t in LONG_PARTS)
+    page = f"<div><div><ul><li>Home<li>News<li>Sport</ul></div><table><tr><td>{text}<td>Weather<td>Stars</table><div>Imprint</div></div>"
+    assert main_text.main_text(page).split("\n\n") == LONG_PARTS
+
+
 @pytest.mark.parametrize("holder", ["article", "main", "div"])
 def test_short_parts_of_a_long_article_stay(holder):
     long = ["So it goes, on and on. " * 17 + str(i) for i in range(20)]
