@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A calendar date written year-month-day: four-digit year, one- or
-# two-digit month and day.
-DATE_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# two-digit month and day; one space may pad a one-digit day.
+DATE_RE = r"^[0-9]{4}-[0-9]{1,2}-(?:[0-9]{1,2}| [1-9])$"
 
 # Underscores allowed between two digits, and a sign in front of nan, both
 # of which Spark's cast does not accept; they are removed before casting.
@@ -21,7 +21,7 @@ def parse_order_date(text: Column) -> Column:
     convert (bad shape, impossible calendar date or year 0000)."""
     return F.when(
         text.rlike(DATE_RE) & ~text.startswith("0000"),
-        F.try_to_date(text, "yyyy-M-d"),
+        F.try_to_date(F.translate(text, " ", ""), "yyyy-M-d"),
     )
 
 

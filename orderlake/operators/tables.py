@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +56,15 @@ def reprocess_export_window(
     their rows in the table at ``table_path``; other files keep their rows.
 
     Only the export-date partitions that hold window files, now or since an
-    earlier date in the manifest, are touched: the rows of other files in them are carried over, the window files' rows
-    are recomputed, the result is staged at ``staging_path`` (a folder this
-    run creates) and then written over those partitions; a partition left
-    with no rows at all is overwritten with an empty table. Reruns give the
-    same table.
+    earlier date in the manifest, are touched: the rows of other files in them are
+    carried over, and the window files' rows are recomputed. The result is staged at
+    ``staging_path`` (a folder this run creates) and then takes the place of those
+    partitions, without a rewrite of the others. A log in the table says which staged
+    rows are in place. If a run stops while partitions are being replaced, the next one,
+    with any window, first puts its staged rows in place, so no row is lost. Keep the
+    staging folder until a run has ended. Reruns give the same table.
     """
+    _finish_backfills(spark, table_path)
     window = export_dates(manifest).where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
     files = window.select("export_file")
     existing = spark.read.parquet(table_path)
@@ -71,11 +75,43 @@ def reprocess_export_window(
     )
     carried = existing.join(dates, F.col("export_date").eqNullSafe(F.col("touched")), "left_semi").join(files, "export_file", "left_anti")
     merged = carried.select(*CLEAN_COLUMNS, "export_date").unionByName(fresh.select(*CLEAN_COLUMNS, "export_date"))
-    merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    # Dates whose rows all belonged to window files that now have no clean rows
-    # there: dynamic overwrite writes nothing for them, so empty them explicitly.
-    # There is at most one per day of the window and of its earlier dates.
+    merged.write.mode("overwrite").parquet(f"{staging_path}/rows")
+    dates.write.mode("overwrite").parquet(f"{staging_path}/dates")
+    _log_backfill(spark, table_path, staging_path, False)
+    _finish_backfills(spark, table_path)
+    return spark.read.parquet(table_path).join(files, "export_file", "left_semi").select(*CLEAN_COLUMNS)
+
+
+BACKFILLS = "staging string, done boolean"
+
+
+def _log_backfill(spark: SparkSession, table_path: str, staging_path: str, done: bool) -> None:
+    # Spark's readers pass over folders whose names begin with an underscore
+    row = spark.createDataFrame([(staging_path, done)], BACKFILLS).coalesce(1)
+    row.write.mode("append").parquet(f"{table_path.rstrip('/')}/_backfills")
+
+
+def _finish_backfills(spark: SparkSession, table_path: str) -> None:
+    """Put staged rows in place that aren't yet."""
+    try:
+        log = spark.read.schema(BACKFILLS).parquet(f"{table_path.rstrip('/')}/_backfills")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    # a staging folder may serve several runs, each with two entries
+    open_ones = log.groupBy("staging").agg(F.sum(F.when(F.col("done"), -1).otherwise(1)).alias("open")).where("open > 0")
+    for row in open_ones.collect():
+        _replace_partitions(spark, table_path, row.staging)
+        for _ in range(row.open):
+            _log_backfill(spark, table_path, row.staging, True)
+
+
+def _replace_partitions(spark: SparkSession, table_path: str, staging_path: str) -> None:
+    """Dates whose rows all belonged to files that now have no clean rows there are
+    emptied explicitly, because dynamic overwrite writes nothing for them. There is at
+    most one per day of the window and of its files' earlier dates."""
+    staged, dates = spark.read.parquet(f"{staging_path}/rows"), spark.read.parquet(f"{staging_path}/dates")
     filled = staged.select("export_date").distinct()
     emptied = dates.join(filled, F.col("export_date").eqNullSafe(F.col("touched")), "left_anti").collect()
     write_parquet_table(staged, table_path, partition_by=("export_date",))
@@ -84,4 +120,3 @@ def reprocess_export_window(
         name = row.touched.isoformat() if row.touched else "__HIVE_DEFAULT_PARTITION__"
         empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/export_date={name}")
     spark.catalog.refreshByPath(table_path)
-    return spark.read.parquet(table_path).join(files, "export_file", "left_semi").select(*CLEAN_COLUMNS)

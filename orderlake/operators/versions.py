@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.ingest import ORDER_FIELDS
+from orderlake.sources.snapshots import publish_snapshot, read_snapshot, snapshot_folder
 
 VERSION_ORDER = ("exported_at", "export_file", "line_no")
 CURRENT_COLUMNS = ORDER_FIELDS + ("versions", "exported_at")
@@ -68,6 +69,60 @@ def merge_order_versions(table: DataFrame | None, clean: DataFrame, manifest: Da
     return merged.select("id_pedido", "last.*", "versions").select(*MERGED_COLUMNS)
 
 
+def merge_delivery(spark: SparkSession, table_path: str, clean: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Merge the clean rows of a delivery of export files into the stored current-orders
+    table at ``table_path``, and return what happened to each order in it: id_pedido,
+    action, old_status and new_status.
+
+    action is ``inserted`` for an order that the table didn't have, ``replaced`` if its
+    last version now comes from the delivery, else ``kept``. Deliveries may come in any
+    order. Each merge is a new snapshot (see :mod:`orderlake.sources.snapshots`) which
+    also lists the files merged so far: a merge that stopped leaves the table as it was,
+    and one that is repeated changes nothing and returns the same report. Read the table
+    with :func:`stored_current_orders`."""
+    files = read_snapshot(spark, table_path, "files")
+    fresh = clean if files is None else clean.join(files, "export_file", "left_anti")
+    if files is not None and fresh.isEmpty():
+        number = files.join(clean.select("export_file").distinct(), "export_file", "left_semi").agg(F.max("number")).first()[0]
+        return _changes(read_snapshot(spark, table_path, "orders", number or 0), spark)
+    rest = [c for c in ORDER_FIELDS if c != "id_pedido"]
+    rows = with_manifest_time(fresh, manifest).select(*MERGED_COLUMNS[:-1], F.lit(1).cast("long").alias("versions"), F.lit(True).alias("fresh"))
+    stored = read_snapshot(spark, table_path, "orders")
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*MERGED_COLUMNS, F.lit(False).alias("fresh")))
+    merged = rows.groupBy("id_pedido").agg(
+        F.sum("versions").alias("versions"),
+        F.max(F.struct(*VERSION_ORDER, *rest, "fresh")).alias("last"),
+        F.max("fresh").alias("delivered"),
+        F.max(~F.col("fresh")).alias("had"),
+        F.max(F.when(~F.col("fresh"), F.col("status_entrega"))).alias("old_status"),
+    )
+    action = F.when(~F.col("had"), "inserted").when(F.col("fresh"), "replaced").otherwise("kept")
+    orders = merged.select("id_pedido", "last.*", "versions", "delivered", "had", "old_status").select(
+        *MERGED_COLUMNS, F.when(F.col("delivered"), action).alias("action"), "old_status"
+    )
+    known = fresh.select("export_file").distinct().withColumn("number", F.lit(_next_number(spark, table_path)).cast("long"))
+    publish_snapshot(spark, table_path, orders=orders, files=known if files is None else known.unionByName(files))
+    return _changes(read_snapshot(spark, table_path, "orders"), spark)
+
+
+def _next_number(spark: SparkSession, table_path: str) -> int:
+    last = snapshot_folder(spark, table_path)
+    return last[0] + 1 if last else 1
+
+
+def _changes(orders: DataFrame | None, spark: SparkSession) -> DataFrame:
+    if orders is None:  # the delivery had no rows at all
+        return spark.createDataFrame([], "id_pedido string, action string, old_status string, new_status string")
+    return orders.where("action is not null").select("id_pedido", "action", "old_status", F.col("status_entrega").alias("new_status"))
+
+
+def stored_current_orders(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The current-orders table that :func:`merge_delivery` keeps at ``table_path``."""
+    orders = read_snapshot(spark, table_path, "orders")
+    return None if orders is None else orders.select(*CURRENT_COLUMNS)
+
+
 def order_status_history(clean: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every clean row numbered as a version of its order, with the status of
     the version before it. Numbering is range-partitioned (see

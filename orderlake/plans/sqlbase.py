@@ -31,11 +31,11 @@ SELECT export_file, line_no, line,
 FROM (
   SELECT *,
     CASE WHEN date_text <> ''
-          AND regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+          AND regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}}| [1-9])')
           AND NOT starts_with(date_text, '0000')
          THEN try(make_date(CAST(split_part(date_text, '-', 1) AS INTEGER),
                             CAST(split_part(date_text, '-', 2) AS INTEGER),
-                            CAST(split_part(date_text, '-', 3) AS INTEGER))) END AS data_pedido,
+                            CAST(trim(split_part(date_text, '-', 3)) AS INTEGER))) END AS data_pedido,
     CASE WHEN amount_text <> ''
           AND regexp_full_match(amount_bare,
                 '[+-]?(?:(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:e[+-]?[0-9]+)?|inf|infinity|nan)')
