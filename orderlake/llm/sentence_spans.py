@@ -5,6 +5,9 @@ corpus. Passages that begin and end within long sentences are found by runs of
 words, which start at places that the words there alone decide, so that all copies
 of a passage have the same ones. The first place of a repeated run stays; the text
 of every other place is removed.
+
+Runs are hashed and shuffled once. A run that a task meets several times is settled
+there but for its first place, so one that most documents share doesn't fill a task.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +33,7 @@ from orderlake.llm.common import by_text_size, read_table, save_step
 SENTENCE_END = re.compile(r"(?:(?<=[.!?…。！？])(?=\s)|(?<=\n))(?![^\S\n]*(?:\n|\Z))")
 #: A run of words has RUN_WORDS; of each START_AMONG words in a row, one at least starts
 #: a run. So every passage of over 50 words holds a run that its copies have too.
-RUN_WORDS, START_AMONG = 32, 20
+RUN_WORDS, START_AMONG = 24, 27
 SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
@@ -110,6 +115,13 @@ def _without(text: str, ranges: list[tuple[int, int]]) -> tuple[str, int]:
     return "".join(text[i:j] for i, j in zip([0, *ends], [*starts, len(text)])), gone
 
 
+def unused(name: str, docs: DataFrame) -> str:
+    """``name`` with as many underscores as keep it apart from the columns of ``docs``."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80) -> DataFrame:
     """All rows and columns of ``docs`` (doc_id, text and others), with ``text``
     left without repeated passages, and sentences, removed_sentences (those removed
@@ -123,8 +135,9 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80)
     then the earliest in it. Of repeated rows one keeps its text. A null text stays
     null."""
     added = ["sentences", "removed_sentences", "removed_chars"]
-    docs = docs.drop(*added, "row_number_")
-    rows = save_step(docs.withColumn("row_number_", F.monotonically_increasing_id()), "numbered-rows")
+    docs = docs.drop(*added)
+    number, in_row, runs = (unused(name, docs) for name in ("number", "in_row", "runs"))
+    rows = save_step(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
 
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in by_text_size(batches):
@@ -135,22 +148,28 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80)
                     starts.append(start)
                     ends.append(end)
                     hashes.append(blake2b(content, digest_size=16).digest())
-            h = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
-            own = b.select(["doc_id", "row_number_"]).take(pa.array(row, pa.int64()))
+            h = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).copy()
+            # places of one run next to each other, in their order of precedence
+            rank = np.argsort(pc.sort_indices(b, sort_keys=[("doc_id", "ascending"), ("row", "ascending")], null_placement="at_start"))
+            order = np.lexsort((starts, rank[row], h[:, 1], h[:, 0]))
+            again = np.zeros(len(order), bool)
+            again[order[1:]] = (h[order[1:]] == h[order[:-1]]).all(axis=1)
+            own = b.select(["doc_id", "row"]).take(pa.array(row, pa.int64()))
+            # a settled place needs no company: it goes anywhere
+            h[again, 0] = (own.column("row").to_numpy()[again] << 24) + np.flatnonzero(again)
+            place = np.array(starts, np.int64) << 32 | np.array(ends, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*own.columns, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(h[:, 0]), pa.array(h[:, 1])],
-                ["doc_id", "row_number_", "start", "end", "h", "h2"],
+                [*own.columns, pa.array(place), pa.array(h[:, 0]), pa.array(h[:, 1].astype(np.int32)), pa.array(again)],
+                ["doc_id", "row", "place", "h", "h2", "again"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    spans = (
-        rows.select("doc_id", "row_number_", "text")
-        .mapInArrow(spans_of, f"doc_id {kind}, row_number_ long, start int, end int, h long, h2 long")
-        .select("h", "h2", F.struct("doc_id", "row_number_", "start", "end").alias("place"))
+    spans = rows.select("doc_id", F.col(number).alias("row"), "text").mapInArrow(
+        spans_of, f"doc_id {kind}, row long, place long, h long, h2 int, again boolean"
     )
-    first = spans.groupBy("h", "h2").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = spans.join(first.select("h", "h2", "first"), ["h", "h2"]).where("place <> first")
-    removed = repeated.groupBy(F.col("place.row_number_").alias("in_row")).agg(F.collect_list(F.struct("place.start", "place.end")).alias("runs_"))
+    nth = F.row_number().over(W.partitionBy("h", "h2").orderBy(F.col("doc_id").asc_nulls_first(), "row", "place"))
+    repeated = spans.withColumn("nth", nth).where("again or nth > 1")
+    removed = repeated.groupBy(F.col("row").alias(in_row)).agg(F.collect_list("place").alias(runs))
 
     plain = T.StructType([*docs.schema, *(T.StructField(c, T.LongType()) for c in added)])
     text_at, width, names = docs.columns.index("text"), len(docs.columns), plain.names
@@ -158,8 +177,8 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in by_text_size(batches):
             texts, counts = [], []
-            for text, runs in zip(b.column(text_at).to_pylist(), b.column("runs_").to_pylist()):
-                left, gone = _without(text, [(r["start"], r["end"]) for r in runs]) if runs else (text, 0)
+            for text, gone_runs in zip(b.column(text_at).to_pylist(), b.column(runs).to_pylist()):
+                left, gone = _without(text, [(r >> 32, r & 0xFFFFFFFF) for r in gone_runs]) if gone_runs else (text, 0)
                 texts.append(left)
                 counts.append((len(_placed_sentences(text)), gone, len(text or "") - len(left or "")))
             columns = b.columns[:width]
@@ -167,8 +186,8 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, least_chars: int = 80)
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(c, pa.int64()) for c in zip(*counts))], names=names)
 
     return (
-        rows.join(removed, F.col("row_number_") == F.col("in_row"), "left")
-        .select(*docs.columns, "runs_")
+        rows.join(removed, F.col(number) == F.col(in_row), "left")
+        .select(*docs.columns, runs)
         .mapInArrow(cut, plain)
     )
 

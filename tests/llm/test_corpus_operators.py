@@ -327,3 +327,19 @@ def test_token_files_stay_in_order_past_a_thousand(spark, scratch_dir):
     found = token_files.read_token_files(spark, f"{scratch_dir}/many").orderBy("doc_id").collect()
     assert max(int(r.file.split("-c")[-1].split(".")[0]) for r in found) > 1000
     assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
+
+
+def test_no_passage_of_over_50_words_is_left_twice(spark):
+    rng = random.Random(31)
+    passages = [words(rng, n) for n in (51, 51, 60, 120)]
+    texts = [f"{words(rng, rng.randrange(40))}{rng.choice(['. ', ' ', chr(10)])}{rng.choice(passages)} {words(rng, rng.randrange(30))}" for _ in range(120)]
+    rows = [*enumerate([*texts, *["the same. " * 30] * 20]), (None, texts[0]), (500, None), (501, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5).withColumns({c: F.lit(c) for c in ("in_row", "runs", "number")})
+    found = sentence_spans.remove_repeated_spans(docs).collect()
+    held = Counter(" ".join(ws[i : i + 51]) for r in found for ws in [(r.text or "").replace(".", " ").split()] for i in range(len(ws) - 50))
+    assert len(found) == len(rows) and max(held.values()) == 1
+    assert all((r.in_row, r.runs, r.number) == ("in_row", "runs", "number") for r in found)
+    assert [r.text for r in found if r.doc_id is None] == [texts[0]]  # the smallest doc_id keeps its text
+    before = {d: len((t or "").split()) for d, t in rows}
+    assert all(before[r.doc_id] - len((r.text or "").split()) <= 160 for r in found if r.doc_id != 0)
+    assert sentence_spans.remove_repeated_spans(docs.limit(0)).count() == 0
