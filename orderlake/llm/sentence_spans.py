@@ -79,7 +79,7 @@ def word_runs(text: str) -> Iterator[tuple[int, int, bytes]]:
     letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     seen = np.flatnonzero(~SPACE[np.minimum(letters, len(SPACE) - 1)])
     starts = np.flatnonzero(np.diff(seen, prepend=-2) > 1)
-    if len(starts) < RUN_WORDS:
+    if len(starts) < max(RUN_WORDS, START_AMONG):
         return
     plain = letters[seen]
     plain[starts] |= 1 << 24  # keeps words apart without the white space

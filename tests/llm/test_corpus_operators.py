@@ -333,6 +333,7 @@ def test_no_passage_of_over_50_words_is_left_twice(spark):
     rng = random.Random(31)
     passages = [words(rng, n) for n in (51, 51, 60, 120)]
     texts = [f"{words(rng, rng.randrange(40))}{rng.choice(['. ', ' ', chr(10)])}{rng.choice(passages)} {words(rng, rng.randrange(30))}" for _ in range(120)]
+    texts += [words(rng, n) for n in range(30)]
     rows = [*enumerate([*texts, *["the same. " * 30] * 20]), (None, texts[0]), (500, None), (501, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5).withColumns({c: F.lit(c) for c in ("in_row", "runs", "number")})
     found = sentence_spans.remove_repeated_spans(docs).collect()
