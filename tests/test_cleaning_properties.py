@@ -21,7 +21,7 @@ PAD = st.sampled_from(["", " ", "\t", " ", "　", "  "])
 TEXT = st.sampled_from(["Livros", "Casa, Jardim", 'Melo "Bia"', "ELETRÔNICOS", "", "x", "São  Paulo", "pet shop"])
 DATES = st.sampled_from(
     ["2025-01-03", "2025-1-3", "2024-02-29", "2025-02-29", "0000-01-01", "03/02/2025", "25-01-03",
-     "2025-01-03 10:00", "", "2025-13-01", "2025-00-10", "9999-12-31", "2025-1-31"]
+     "2025-01-03 10:00", "2025-01- 3", "2025-01- 13", "", "2025-13-01", "2025-00-10", "9999-12-31", "2025-1-31"]
 )
 AMOUNTS = st.sampled_from(
     ["10.5", "1_000", "1__0", "_1", "+.5", "5.", "-nan", "+inf", "Infinity", "nan", "1e5", "1E-2", "1.5d",
@@ -68,7 +68,7 @@ def python_outcome(line):
     vals = [f.strip().lower() for f in fields[:9]]
     date = None
     if vals[1]:
-        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", vals[1])
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}| [0-9])", vals[1])
         try:
             date = datetime.date(int(m.group(1)), int(m.group(2)), int(m.group(3))) if m else None
         except ValueError:
