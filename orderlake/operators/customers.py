@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.items import merchandise, parse_items
 from orderlake.functions.parse import is_finite
 from orderlake.functions.text import normalize_name
 from orderlake.operators.analytics import delivered, order_month
@@ -98,6 +99,29 @@ def latest_order_date(current: DataFrame):
     return current.select(F.max("data_pedido")).scalar()
 
 
+def customer_lifetime_value(current: DataFrame, roster: DataFrame) -> DataFrame:
+    """What each customer has brought in: merchandise and freight of its delivered orders,
+    with its segment and its days since signing up. Customers in the roster without such
+    orders count 0; those of orders only have the segment ``unknown`` and no tenure.
+
+    Tenure ends at the latest date of all current orders. Sums are taken per customer in
+    every task before the shuffle, so a wholesale account is no hot spot."""
+    delivered_orders = current.where(F.col("status_entrega") == DELIVERED).select(
+        F.upper("id_cliente").alias("buyer"), merchandise(parse_items(F.col("itens_pedido"))).alias("goods"),
+        F.when(is_finite(F.col("valor_frete")), F.col("valor_frete")).alias("freight"),
+    )
+    sums = delivered_orders.groupBy("buyer").agg(F.count(F.lit(1)).alias("n"), F.sum("goods").alias("goods"), F.sum("freight").alias("freight"))
+    known = customer_roster_current(roster).select("customer_id", "segment", "signup_date")
+    goods, freight = F.coalesce("goods", F.lit(0.0)), F.coalesce("freight", F.lit(0.0))
+    return known.join(sums, F.col("customer_id") == F.col("buyer"), "full").select(
+        F.coalesce("customer_id", "buyer").alias("customer_id"),
+        F.when(F.col("customer_id").isNull(), "unknown").otherwise(F.col("segment")).alias("segment"),
+        F.datediff(F.lit(latest_order_date(current)), F.col("signup_date")).alias("tenure_days"),
+        F.coalesce("n", F.lit(0)).alias("orders"),
+        F.round(goods, 2).alias("merchandise"), F.round(freight, 2).alias("frete"), F.round(goods + freight, 2).alias("lifetime_value"),
+    )
+
+
 def inactive_customers(summary: DataFrame, days: int = 180) -> DataFrame:
     """Customers whose last order is more than ``days`` before the latest
     order date of all current orders (the largest last order date)."""

@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TWO_63 = float(2**63)
-
-
-def uniform_by_key(key: Column, seed: int) -> Column:
-    """A number in [0, 1) that depends only on ``key`` and ``seed``: the same
-    on every run, partitioning and cluster, unlike ``rand``."""
-    return F.xxhash64(F.lit(seed), key).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(_TWO_63)
+from orderlake.operators.ranking import sequence_within_key
 
 
 def stratified_sample(
@@ -22,11 +16,17 @@ def stratified_sample(
     fractions: dict[str, float] | None = None,
     key: str = "id_pedido",
 ) -> DataFrame:
-    """Keep each row independently with its stratum's fraction (``fraction``
-    unless ``fractions`` names the stratum). The draw is a hash of the key,
-    so every row of a stratum has the same chance and the sample is fixed
-    by the seed. Narrow: no shuffle, no per-stratum gathering."""
-    chance = F.lit(fraction)
+    """Draw each stratum's fraction of its rows (``fraction`` unless ``fractions`` names
+    the stratum), rounded to whole rows.
+
+    Rows are drawn in the order of a hash of ``seed`` and ``key``, so every row of a
+    stratum has the same chance, and the same rows are drawn on every run and cluster.
+    The order is taken over ranges of hashes, so a stratum that holds most rows is
+    spread over many tasks. Rows without a stratum aren't drawn."""
+    hashed = orders.withColumn("draw_", F.xxhash64(F.lit(seed), F.col(key)))
+    placed = sequence_within_key(hashed, strata, ["draw_", key], key)
+    sizes = orders.groupBy(strata).agg(F.count(F.lit(1)).alias("size_"))
+    share = F.lit(fraction)
     for value, f in (fractions or {}).items():
-        chance = F.when(F.col(strata) == value, F.lit(f)).otherwise(chance)
-    return orders.where(uniform_by_key(F.col(key), seed) < chance)
+        share = F.when(F.col(strata) == value, F.lit(f)).otherwise(share)
+    return placed.join(sizes, strata).where(F.col("seq") <= F.round(F.col("size_") * share)).select(*orders.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.ingest import ORDER_FIELDS
-from orderlake.sources.snapshots import publish_snapshot, read_snapshot, snapshot_folder
+from orderlake.sources.snapshots import make_current, new_folder, publish_snapshot, read_snapshot, snapshot_folder
 
 VERSION_ORDER = ("exported_at", "export_file", "line_no")
 CURRENT_COLUMNS = ORDER_FIELDS + ("versions", "exported_at")
@@ -117,6 +117,46 @@ def _changes(orders: DataFrame | None, spark: SparkSession) -> DataFrame:
     return orders.where("action is not null").select("id_pedido", "action", "old_status", F.col("status_entrega").alias("new_status"))
 
 
+def withdraw_files(spark: SparkSession, table_path: str, clean: DataFrame, manifest: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Take faulty export files (``withdrawn``, with export_file) back out of the table that
+    :func:`merge_delivery` keeps, and return what happened to each order in them:
+    id_pedido, action, old_status and new_status.
+
+    action is ``removed`` for an order that no other file has, ``restored`` if an older
+    version takes the place of a withdrawn one, else ``kept``. ``clean`` has the rows of all
+    files merged so far, because the table only keeps last versions. The orders of other
+    files are carried over as they are. The result is a new snapshot: a withdrawal that
+    stopped leaves the table as it was, and a repeated one changes nothing. The files may be
+    merged again later."""
+    gone = withdrawn.select("export_file").distinct()
+    rest = [c for c in ORDER_FIELDS if c != "id_pedido"]
+    sound = F.col("gone").isNull()
+    rows = with_manifest_time(clean, manifest).join(gone.withColumn("gone", F.lit(True)), "export_file", "left")
+    settled = (
+        rows.groupBy("id_pedido")
+        .agg(
+            F.count_if(sound).alias("versions"), F.count_if(~sound).alias("lost"),
+            F.max(F.struct(*VERSION_ORDER, "status_entrega", "gone")).alias("before"),
+            F.max(F.when(sound, F.struct(*VERSION_ORDER, *rest))).alias("after"),
+        )
+        .where("lost > 0")
+    )
+    files = read_snapshot(spark, table_path, "files")
+    if files is not None and not files.join(gone, "export_file", "left_semi").isEmpty():
+        folder = new_folder()
+        settled.write.parquet(f"{table_path}/{folder}/withdrawn")
+        settled = spark.read.parquet(f"{table_path}/{folder}/withdrawn")
+        others = read_snapshot(spark, table_path, "orders").select(*MERGED_COLUMNS).join(settled, "id_pedido", "left_anti")
+        restored = settled.where("after is not null").select("id_pedido", "after.*", "versions").select(*MERGED_COLUMNS)
+        others.unionByName(restored).write.parquet(f"{table_path}/{folder}/orders")
+        files.join(gone, "export_file", "left_anti").write.parquet(f"{table_path}/{folder}/files")
+        make_current(spark, table_path, folder)
+    action = F.when(F.col("after").isNull(), "removed").when(F.col("before.gone"), "restored").otherwise("kept")
+    return settled.select(
+        "id_pedido", action.alias("action"), F.col("before.status_entrega").alias("old_status"), F.col("after.status_entrega").alias("new_status")
+    )
+
+
 def stored_current_orders(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The current-orders table that :func:`merge_delivery` keeps at ``table_path``."""
     orders = read_snapshot(spark, table_path, "orders")

@@ -36,14 +36,25 @@ def snapshot_folder(spark: SparkSession, path: str, number: int | None = None) -
     return (row.number, f"{path}/{row.folder}") if row else None
 
 
+def new_folder() -> str:
+    """A name for the folder of a snapshot that is yet to be written."""
+    return uuid.uuid4().hex
+
+
+def make_current(spark: SparkSession, path: str, folder: str) -> int:
+    """Show readers the snapshot whose parts were written to ``folder`` below ``path``."""
+    last = snapshot_folder(spark, path)
+    number = last[0] + 1 if last else 1
+    spark.createDataFrame([(number, folder)], LOG).coalesce(1).write.mode("append").parquet(f"{path}/log")
+    return number
+
+
 def publish_snapshot(spark: SparkSession, path: str, **parts: DataFrame) -> int:
     """Write ``parts`` as the next snapshot below ``path`` and make it the current one."""
-    last = snapshot_folder(spark, path)
-    number, folder = (last[0] + 1 if last else 1), uuid.uuid4().hex
+    folder = new_folder()
     for name, rows in parts.items():
         rows.write.parquet(f"{path}/{folder}/{name}")
-    spark.createDataFrame([(number, folder)], LOG).coalesce(1).write.mode("append").parquet(f"{path}/log")
-    return number
+    return make_current(spark, path, folder)
 
 
 def read_snapshot(spark: SparkSession, path: str, part: str, number: int | None = None) -> DataFrame | None:
