@@ -22,6 +22,7 @@ from orderlake.functions import items as it
 from orderlake.functions.parse import is_finite
 from orderlake.operators.items import catalog_keyed
 from orderlake.operators.reports import CANCELLED, DELIVERED
+from orderlake.session import ensure_checkpoint_dir
 
 
 def is_test_order(id_col: Column) -> Column:
@@ -89,6 +90,13 @@ def _category_stages(extra_categorical: list[str]):
     return stages, vecs
 
 
+def saved_features(df: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, written once to the shared folder. Fitting and scoring read
+    their input several times and would otherwise parse the export lines each time."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.select(*columns).checkpoint()
+
+
 def target_rate(train: DataFrame, key: str, label: str, name: str, prior_weight: float = 1.0) -> DataFrame:
     """Smoothed mean of ``label`` per ``key`` over the training rows (target
     encoding); a key seen rarely leans towards the overall rate."""
@@ -109,9 +117,8 @@ def cancellation_model(current: DataFrame, catalog: DataFrame, roster_current: D
     feats = order_features(current, catalog, roster_current).where(
         F.col("status_entrega").isin(DELIVERED, CANCELLED) & digits_only(F.col("id_pedido"))
     )
-    data = with_category_keys(feats, ["categoria", "seg"]).select(
-        "*", (F.col("status_entrega") == CANCELLED).cast("double").alias("label")
-    )
+    labelled = feats.withColumn("label", (F.col("status_entrega") == CANCELLED).cast("double"))
+    data = saved_features(with_category_keys(labelled, ["seg"]), "id_pedido", "categoria", "seg_key", "label", *NUMERIC)
     train = data.where(~is_test_order(F.col("id_pedido")))
     test = data.where(is_test_order(F.col("id_pedido")))
     rates, overall = target_rate(train, "categoria", "label", "cat_rate")
@@ -143,7 +150,7 @@ def freight_model(current: DataFrame, catalog: DataFrame, roster_current: DataFr
         & (F.col("valor_frete") >= 0)
         & (F.col("valor_frete") <= 1000)
     )
-    feats = with_category_keys(feats, ["categoria", "seg"])
+    feats = saved_features(with_category_keys(feats, ["categoria", "seg"]), "id_pedido", "valor_frete", "categoria_key", "seg_key", *NUMERIC)
     stages, vecs = _category_stages(["seg"])
     assembler = VectorAssembler(inputCols=vecs + NUMERIC, outputCol="features", handleInvalid="keep")
     lr = LinearRegression(featuresCol="features", labelCol="valor_frete", regParam=0.1, elasticNetParam=0.0)
@@ -169,12 +176,13 @@ def customer_segments_kmeans(current: DataFrame, k: int = 4, seed: int = 7) -> D
             2,
         ).alias("monetary"),
     )
-    feats = per.select(
+    logs = per.select(
         "*",
         F.log1p(F.col("recency_days").cast("double")).alias("r"),
         F.log1p(F.col("frequency").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("m"),
     )
+    feats = saved_features(logs, *logs.columns)
     assembler = VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)
