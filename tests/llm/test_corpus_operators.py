@@ -234,24 +234,46 @@ def test_additive_model_learns_a_pair(spark):
 
 
 def test_network_gradients_match_differences():
-    net, rng = toxicity.AttentiveGRU(3), np.random.default_rng(0)
+    net, rng = toxicity.SpellingNetwork(3, 2), np.random.default_rng(0)
     net.p = {k: v.astype(float) for k, v in net.p.items()}
-    x, y = rng.normal(size=(6, toxicity.INPUTS, 5)), np.array([0, 1, 1, 0, 1])
-    x[:, -1] = 1
+    evidence, letters = rng.normal(size=(5, toxicity.EVIDENCE)), toxicity.letters_of(["", "a", "bab", "ab", "cc"])
+    evidence[:, -1] = [0, 1, 1, 1, 1]
+    numbers, y = rng.integers(1, 5, (7, 6)), np.array([0, 1, 1, 0, 1, 0, 1])
+    numbers[:3, 4:] = 0
 
     def loss():
-        p = net.score(x)
+        p = net.score(np.concatenate([evidence, net.spell(letters)], axis=1), numbers)
         return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
 
-    for name, g in net.gradients(x, y).items():
-        at = (0,) * g.ndim
-        kept = net.p[name][at]
-        net.p[name][at] = kept + 1e-3
-        up = loss()
-        net.p[name][at] = kept - 1e-3
-        down = loss()
-        net.p[name][at] = kept
-        assert (up - down) / 2e-3 == pytest.approx(g[at], abs=1e-4)
+    for name, g in net.gradients(evidence, letters, numbers, y).items():
+        for at in [(toxicity.letters_of(["a"])[0, 0, 0], 1), (0, 1)] if name.startswith("letters") else [(0,) * g.ndim, (-1,) * g.ndim]:
+            if name.startswith("letters") and at[0] == 0:
+                assert not g[0].any()  # before its first character a word is nothing
+                continue
+            kept = net.p[name][at]
+            net.p[name][at] = kept + 1e-3
+            up = loss()
+            net.p[name][at] = kept - 1e-3
+            down = loss()
+            net.p[name][at] = kept
+            assert (up - down) / 2e-3 == pytest.approx(g[at], abs=1e-5)
+
+
+def test_insults_are_known_by_their_spelling_in_texts_of_any_length(spark):
+    rng = random.Random(21)
+    insults = [f"zorg{a}{b}" for a in "aeiou" for b in "bdklmnprst"]  # made up, like all words here
+    texts = [words(rng, 200) for _ in range(400)]
+    toxic = np.arange(400) % 2
+    texts = [f"{t} {rng.choice(insults[:40])} {words(rng, 9)}" if y else t for t, y in zip(texts, toxic)]
+    model = toxicity.ToxicityModel.fit(texts, toxic)
+    unseen = [f"{words(rng, n)} {w} {words(rng, n)}" for w in insults[40:] for n in (0, 20, 20_000)]
+    rows = [*enumerate([None, "", "?!", *(words(rng, n) for n in (1, 31, 32, 33, 40_000))]), *((100 + i, t) for i, t in enumerate(unseen)), (None, unseen[0])]
+    docs = spark.createDataFrame([(*r, "a clashing name") for r in rows], "doc_id long, text string, toxicity string")
+    found = toxicity.score_toxicity(docs, model).collect()
+    assert len(found) == len(rows) and all(0 <= r.toxicity <= 1 for r in found)
+    called = {r.doc_id: r.toxicity >= toxicity.TOXIC_FROM for r in found}
+    assert not any(called[i] for i in range(8)) and np.mean([called[100 + i] for i in range(len(unseen))]) > 0.9
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
 @pytest.mark.parametrize("job, label", [(toxicity.documents_toxicity, "toxic"), (quality.documents_quality, "quality")])
