@@ -89,6 +89,7 @@ def linked_to(linked: np.ndarray) -> np.ndarray:
 def candidate_links(texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect all texts whose samples agree loosely and that
     meet in a bucket; ``texts`` has text_key, samples and sketch, one row per text.
+    All texts of a bucket are compared, however many are left in it after the last level.
 
     Only one byte of each sample goes to the buckets; different samples have the same
     one once in 256 times, which makes texts look hardly more alike."""
@@ -100,9 +101,13 @@ def candidate_links(texts: DataFrame) -> DataFrame:
         sized = nodes.join(nodes.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "path")
         small = sized if level == LEVELS else sized.where(F.col("n") <= SMALL)
         if level == LEVELS:
-            # texts that still share all samples are alike: each run deals them out in another way
-            part = F.pmod(F.xxhash64("text_key", "run"), F.ceil(F.col("n") / SMALL))
-            small = small.withColumn("path", F.xxhash64("path", part))
+            # still large, perhaps: each two tiles of such a bucket meet, so that all its texts do
+            tiles = F.when(F.col("n") > SMALL, F.ceil(2 * F.col("n") / SMALL)).otherwise(1)
+            small = (
+                small.withColumn("tiles", tiles).withColumn("tile", F.pmod(F.xxhash64("text_key"), "tiles"))
+                .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+                .withColumn("path", F.xxhash64("path", F.least("tile", "with"), F.greatest("tile", "with")))
+            )
         buckets.append(small.select("text_key", "path"))
         if level < LEVELS:
             large = save_step(sized.where(F.col("n") > SMALL).select("text_key", "run", "path"), "large-buckets")

@@ -366,3 +366,19 @@ def test_no_passage_of_over_50_words_is_left_twice(spark):
     before = {d: len((t or "").split()) for d, t in rows}
     assert all(before[r.doc_id] - len((r.text or "").split()) <= 160 for r in found if r.doc_id != 0)
     assert sentence_spans.remove_repeated_spans(docs.limit(0)).count() == 0
+
+
+def test_alike_texts_meet_in_a_bucket_that_stays_large(spark):
+    rng = np.random.default_rng(4)
+    run, others = np.arange(shingle_join.LEVELS) * shingle_join.RUNS, np.arange(1, shingle_join.RUNS)
+    rows, pairs = [], set()
+    for i in range(600):  # samples made up for the test: all texts share the first run's path, pairs no other
+        one = rng.integers(0, 1 << 31, shingle_join.SAMPLES).astype(np.int32)
+        one[run] = 7
+        two = one.copy()
+        two[others] += 1
+        keys = [bytearray(f"{i}{x}".encode()) for x in "ab"]
+        rows += [(k, s.tolist(), bytearray(s.astype(np.uint8).tobytes())) for k, s in zip(keys, (one, two))]
+        pairs.add(frozenset(map(bytes, keys)))
+    found = shingle_join.candidate_links(spark.createDataFrame(rows, "text_key binary, samples array<int>, sketch binary"))
+    assert {frozenset((bytes(r.a), bytes(r.b))) for r in found.collect()} == pairs
