@@ -43,6 +43,13 @@ def write_clean_order_table(lines: DataFrame, manifest: DataFrame, table_path: s
     rows.write.mode("overwrite").partitionBy("export_date").parquet(table_path)
 
 
+def rows_on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows whose export_date is among ``dates`` (touched; null is a date of its own).
+    There is one row per day, so they are sent to the table's rows: dealing those by
+    their few dates would put whole days into one task."""
+    return table.join(F.broadcast(dates), F.col("export_date").eqNullSafe(F.col("touched")), "left_semi")
+
+
 def reprocess_export_window(
     spark: SparkSession,
     lines: DataFrame,
@@ -73,7 +80,7 @@ def reprocess_export_window(
     fresh = clean_orders(lines.join(files, "export_file", "left_semi")).join(
         window.select("export_file", "export_date"), "export_file"
     )
-    carried = existing.join(dates, F.col("export_date").eqNullSafe(F.col("touched")), "left_semi").join(files, "export_file", "left_anti")
+    carried = rows_on_dates(existing, dates).join(files, "export_file", "left_anti")
     merged = carried.select(*CLEAN_COLUMNS, "export_date").unionByName(fresh.select(*CLEAN_COLUMNS, "export_date"))
     merged.write.mode("overwrite").parquet(f"{staging_path}/rows")
     dates.write.mode("overwrite").parquet(f"{staging_path}/dates")

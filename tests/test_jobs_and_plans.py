@@ -219,3 +219,17 @@ def test_spread_leaves_partitioned_inputs_alone(spark, tables_dir, scratch_dir):
     assert src.spread_partitions(df) is df
     single = spark.read.parquet(src.table_path(tables_dir, src.ORDER_EXPORT_LINES)).coalesce(1)
     assert src.spread_partitions(single).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_backfill_never_deals_the_table_by_its_dates(spark):
+    table = spark.range(100).select("id", F.expr("if(id % 2 = 0, null, date'2025-01-01')").alias("export_date"))
+    dates = table.select(F.col("export_date").alias("touched")).distinct()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        found = tables_op.rows_on_dates(table, dates)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert found.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
