@@ -21,6 +21,15 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
+def spread_lines(batch: DataFrame) -> DataFrame:
+    """Deal the lines of a micro-batch evenly over the cluster's task slots.
+
+    A landed file is mostly one row group, which a single task reads, so a batch of
+    a few files would otherwise be parsed by as many tasks, however large they are."""
+    slots = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(max(slots, batch.rdd.getNumPartitions()), "export_file", "line_no")
+
+
 def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.ingest import CLEAN_COLUMNS, KEPT, classify_lines
-from orderlake.streaming.common import batch_path, read_landing
+from orderlake.streaming.common import batch_path, read_landing, spread_lines
 
 
 def start_incremental_clean(
@@ -31,7 +31,7 @@ def start_incremental_clean(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).persist()
+        classified = classify_lines(spread_lines(batch)).persist()
         classified.where(F.col("outcome") == KEPT).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
             batch_path(table_dir, batch_id)
         )

@@ -190,3 +190,12 @@ def test_stream_late_data(spark, scratch_dir, files_per_batch):
     assert got == sums
     assert sorted((r.export_file, r.line_no) for r in late_data.late_rows(spark, scratch_dir + "/out").collect()) == late
     assert late
+
+
+def test_lines_of_one_file_are_cleaned_by_many_tasks(spark, scratch_dir):
+    landing = scratch_dir + "/landing"
+    land(landing, ["a.csv"], 0)
+    incremental.start_incremental_clean(
+        spark, landing, scratch_dir + "/clean", scratch_dir + "/quar", scratch_dir + "/ckpt"
+    ).awaitTermination()
+    assert spark.read.parquet(scratch_dir + "/clean").select(F.input_file_name()).distinct().count() > 1
