@@ -62,8 +62,14 @@ def merge_order_versions(table: DataFrame | None, clean: DataFrame, manifest: Da
     and a repeated merge starts from it again. Each file is to be merged once,
     because its rows count as versions."""
     rows = with_manifest_time(clean, manifest).select(*MERGED_COLUMNS[:-1], F.lit(1).cast("long").alias("versions"))
+    return merge_versions(rows if table is None else rows.unionByName(table.select(*MERGED_COLUMNS)))
+
+
+def merge_versions(entries: DataFrame) -> DataFrame:
+    """One row per order from several with :data:`MERGED_COLUMNS`: its last version,
+    and the versions of all of them."""
     rest = [c for c in ORDER_FIELDS if c != "id_pedido"]
-    merged = (rows if table is None else rows.unionByName(table.select(*MERGED_COLUMNS))).groupBy("id_pedido").agg(
+    merged = entries.groupBy("id_pedido").agg(
         F.sum("versions").alias("versions"), F.max(F.struct(*VERSION_ORDER, *rest)).alias("last")
     )
     return merged.select("id_pedido", "last.*", "versions").select(*MERGED_COLUMNS)

@@ -4,12 +4,11 @@ in, in any order."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators.ingest import ORDER_FIELDS, clean_orders
-from orderlake.operators.versions import CURRENT_COLUMNS, VERSION_ORDER
-from orderlake.streaming.common import batch_path, read_landing
+from orderlake.operators.ingest import clean_orders
+from orderlake.operators.versions import CURRENT_COLUMNS, MERGED_COLUMNS, merge_order_versions, merge_versions
+from orderlake.streaming.common import batch_path, read_landing, spread_lines
 
 
 def start_latest_state(
@@ -23,46 +22,39 @@ def start_latest_state(
 ) -> StreamingQuery:
     """Keep ``table_dir`` equal to the latest version of every order seen.
 
-    The state store keeps, per ``id_pedido``, the maximum of (manifest time,
-    file, line, fields) and the number of versions, so a version that
-    arrives late can never replace a newer one. In update mode each
-    micro-batch emits only the orders it changed. They are written to a folder
-    of their own below ``table_dir``, and readers take the newest entry of each
-    order (:func:`read_current_orders`). No file that is part of the table is ever
-    rewritten, so a stop at any moment loses nothing: a replayed batch replaces
-    its own folder. :func:`compact_current_orders` joins the folders into one.
-
-    The state holds one entry per order ever seen; for large inputs use the
-    RocksDB state store (``spark.sql.streaming.stateStore.providerClass =
-    org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``).
+    Each micro-batch reduces its rows to one entry per ``id_pedido``: its last version
+    there, with the place of that version (manifest time, file, line), and the number of
+    versions. The entries go to a folder of their own below ``table_dir``, and readers
+    merge those of each order (:func:`read_current_orders`), so a version that arrives
+    late can never replace a newer one. Nothing is held in memory between batches, and
+    no file that is part of the table is ever rewritten: a stop at any moment loses
+    nothing, as a replayed batch replaces its own folder.
+    :func:`compact_current_orders` joins the folders into one.
     """
-    times = manifest.select("export_file", "exported_at")
-    rows = clean_orders(read_landing(spark, landing_dir, max_files_per_trigger)).join(times, "export_file", "left")
-    last = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in ORDER_FIELDS[1:]]))
-    state = rows.groupBy("id_pedido").agg(F.count(F.lit(1)).alias("versions"), last.alias("last"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "id_pedido",
-            *[F.col("last." + c).alias(c) for c in ORDER_FIELDS[1:]],
-            "versions",
-            F.col("last.exported_at").alias("exported_at"),
-        )
+        changed = merge_order_versions(None, clean_orders(spread_lines(batch)), manifest)
         changed.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
-    writer = state.writeStream.outputMode("update").foreachBatch(write_changes).option("checkpointLocation", checkpoint_dir)
+    writer = (
+        read_landing(spark, landing_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(write_changes)
+        .option("checkpointLocation", checkpoint_dir)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _merged_entries(spark: SparkSession, table_dir: str) -> DataFrame:
+    return merge_versions(spark.read.parquet(table_dir).select(*MERGED_COLUMNS))
+
+
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest entry of each order in the table."""
-    entry = F.struct(*[c for c in CURRENT_COLUMNS if c != "id_pedido"])
-    newest = spark.read.parquet(table_dir).groupBy("id_pedido").agg(F.max_by(entry, "batch_id").alias("last"))
-    return newest.select("id_pedido", "last.*").select(*CURRENT_COLUMNS)
+    """The last version of each order in the table."""
+    return _merged_entries(spark, table_dir).select(*CURRENT_COLUMNS)
 
 
 def compact_current_orders(spark: SparkSession, table_dir: str, new_table_dir: str) -> None:
     """Write the current orders as one folder of a new table. With the stream
     stopped, restart it with the same checkpoint and ``new_table_dir``."""
-    read_current_orders(spark, table_dir).write.parquet(batch_path(new_table_dir, -1))
+    _merged_entries(spark, table_dir).write.parquet(batch_path(new_table_dir, -1))

@@ -199,3 +199,11 @@ def test_lines_of_one_file_are_cleaned_by_many_tasks(spark, scratch_dir):
         spark, landing, scratch_dir + "/clean", scratch_dir + "/quar", scratch_dir + "/ckpt"
     ).awaitTermination()
     assert spark.read.parquet(scratch_dir + "/clean").select(F.input_file_name()).distinct().count() > 1
+
+
+def test_current_orders_hold_no_state_between_batches(spark, scratch_dir):
+    land(scratch_dir + "/landing", ["a.csv", "b.csv"], 0)
+    latest_state.start_latest_state(
+        spark, scratch_dir + "/landing", manifest(spark), scratch_dir + "/cur", scratch_dir + "/ckpt"
+    ).awaitTermination()
+    assert os.path.exists(scratch_dir + "/ckpt/commits") and not os.path.exists(scratch_dir + "/ckpt/state")
