@@ -78,6 +78,21 @@ def test_repeated_bytes_against_counting(docs, monkeypatch, together):
     assert repeated_bytes.remove_repeated_bytes(docs.limit(0), 120).count() == 0
 
 
+def test_only_windows_that_may_be_shared_are_transformed():
+    rng = np.random.default_rng(6)
+    anchor, *sides = (bytes(rng.integers(97, 123, n).astype(np.uint8)) for n in (32, *[88] * 8))
+    a, b, c, d, e, f, g, h = sides
+    # the second agrees with the first on 40 bytes before and 60 after the anchor; the others share the anchor alone, or one side
+    whole = [a + anchor + b, c[:48] + a[48:] + anchor + b[:60] + d[60:], e + anchor + f, g + anchor + b[:30] + h[30:]]
+    rows = [{"core": 1, "n": 89, "anchor": 88, "data": w} for w in whole] + [{"core": 2, "n": 89, "anchor": 88, "data": whole[0]}]
+    got = repeated_bytes.comparable_windows(rows, 120)
+    shared = [i for i in range(89) if whole[0][i : i + 120] == whole[1][i : i + 120]]
+    assert shared == list(range(48, 61))
+    for i, j in got[:2]:
+        assert i <= 48 and 61 <= j and j - i < 13 + 2 * repeated_bytes.CONTEXT_STEP
+    assert all(i >= j for i, j in got[2:])
+
+
 def test_near_duplicates_against_all_pairs(docs):
     hashes = shingle_join.WordHashes()
     rows = [(r.doc_id, r.text, set(shingle_join.shingle_hashes(r.text, hashes).tolist())) for r in docs.collect()]
