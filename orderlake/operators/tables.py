@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.parse import utc_date
@@ -43,6 +43,29 @@ def write_clean_order_table(lines: DataFrame, manifest: DataFrame, table_path: s
     rows.write.mode("overwrite").partitionBy("export_date").parquet(table_path)
 
 
+def touched_dates(table: DataFrame, window: DataFrame) -> DataFrame:
+    """One row per day on which the table holds, or is to hold, rows of the ``window``'s
+    files: the date (``touched``; null is a date of its own), and whether the table has rows
+    of other files on it too (``shared``)."""
+    listed = window.select("export_file", F.lit(True).alias("listed"))
+    stored = table.select("export_file", "export_date").distinct().join(listed, "export_file", "left")
+    days = stored.select("export_date", F.coalesce("listed", F.lit(False)).alias("listed")).unionByName(
+        window.select("export_date", F.lit(True).alias("listed"))
+    )
+    found = days.groupBy(F.col("export_date").alias("touched")).agg(
+        F.bool_or("listed").alias("listed"), (~F.bool_and("listed")).alias("shared")
+    )
+    return found.where("listed").select("touched", "shared")
+
+
+def among_dates(dates: DataFrame) -> Column:
+    """Whether export_date is among ``dates`` (touched), as a list of days: Spark then opens
+    only their partitions, which it doesn't do for a join that has null as a date."""
+    days = [row.touched for row in dates.select("touched").distinct().collect()]
+    dated = F.col("export_date").isin([day for day in days if day is not None])
+    return dated | F.col("export_date").isNull() if None in days else dated
+
+
 def rows_on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows whose export_date is among ``dates`` (touched; null is a date of its own).
     There is one row per day, so they are sent to the table's rows: dealing those by
@@ -64,8 +87,9 @@ def reprocess_export_window(
 
     Only the export-date partitions that hold window files, now or since an
     earlier date in the manifest, are touched: the rows of other files in them are
-    carried over, and the window files' rows are recomputed. The result is staged at
-    ``staging_path`` (a folder this run creates) and then takes the place of those
+    carried over, and the window files' rows are recomputed. Stored rows are read in
+    full only on days that the window's files share with others. The result is staged
+    at ``staging_path`` (a folder this run creates) and then takes the place of those
     partitions, without a rewrite of the others. A log in the table says which staged
     rows are in place. If a run stops while partitions are being replaced, the next one,
     with any window, first puts its staged rows in place, so no row is lost. Keep the
@@ -75,18 +99,18 @@ def reprocess_export_window(
     window = export_dates(manifest).where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
     files = window.select("export_file")
     existing = spark.read.parquet(table_path)
-    held = existing.join(files, "export_file", "left_semi").select("export_date")
-    dates = window.select("export_date").union(held).distinct().withColumnRenamed("export_date", "touched")
+    touched_dates(existing, window).write.mode("overwrite").parquet(f"{staging_path}/dates")
+    shared = spark.read.parquet(f"{staging_path}/dates").where("shared")
     fresh = clean_orders(lines.join(files, "export_file", "left_semi")).join(
         window.select("export_file", "export_date"), "export_file"
     )
-    carried = rows_on_dates(existing, dates).join(files, "export_file", "left_anti")
+    carried = rows_on_dates(existing.where(among_dates(shared)), shared).join(files, "export_file", "left_anti")
     merged = carried.select(*CLEAN_COLUMNS, "export_date").unionByName(fresh.select(*CLEAN_COLUMNS, "export_date"))
     merged.write.mode("overwrite").parquet(f"{staging_path}/rows")
-    dates.write.mode("overwrite").parquet(f"{staging_path}/dates")
     _log_backfill(spark, table_path, staging_path, False)
     _finish_backfills(spark, table_path)
-    return spark.read.parquet(table_path).join(files, "export_file", "left_semi").select(*CLEAN_COLUMNS)
+    listed = among_dates(window.withColumnRenamed("export_date", "touched"))
+    return spark.read.parquet(table_path).where(listed).join(files, "export_file", "left_semi").select(*CLEAN_COLUMNS)
 
 
 BACKFILLS = "staging string, done boolean"

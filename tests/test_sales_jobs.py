@@ -194,3 +194,31 @@ def test_backfill_stopped_while_replacing_loses_no_row(spark, scratch_dir, monke
         got = tables_op.reprocess_export_window(spark, lines, manifest, path, *window, f"{scratch_dir}/{staging}")
         assert sorted(r.export_file for r in got.collect()) == ["b"] * 4
         assert not diff_frames(spark_result(spark.read.parquet(path)), before)
+
+
+def test_backfill_opens_only_the_days_it_needs(spark, scratch_dir):
+    rows = export(spark, *((f, {"id": i}) for i, f in enumerate(["a", "b", "c", "moved", "unlisted"])))
+    lines = rows.unionByName(rows.where("export_file = 'unlisted'").withColumn("export_file", F.lit(None).cast("string")))
+    days = {"a": "2025-03-06 08:00", "b": "2025-03-06 09:00", "c": "2025-03-07 09:00"}
+    path, manifest = f"{scratch_dir}/clean", listed(spark, **days)
+    tables_op.write_clean_order_table(lines, manifest, path)
+    manifest = listed(spark, **days, moved="2025-03-07 10:00")  # without a date until now
+    before = spark_result(spark.read.parquet(path).drop("export_date"))
+
+    def touched(*window):
+        files = tables_op.export_dates(manifest).where(F.col("export_file").isin(*window))
+        return {tuple(r) for r in tables_op.touched_dates(spark.read.parquet(path), files).collect()}
+
+    assert touched("b") == {(dt.date(2025, 3, 6), True)}
+    assert touched("a", "b") == {(dt.date(2025, 3, 6), False)}
+    assert touched("c", "moved") == {(dt.date(2025, 3, 7), False), (None, True)}
+    for name, day, files in (("b", 6, ["b"]), ("whole", 7, ["c", "moved"]), ("again", 7, ["c", "moved"])):
+        window = dt.datetime(2025, 3, day, 9), dt.datetime(2025, 3, day + 1)
+        got = tables_op.reprocess_export_window(spark, lines, manifest, path, *window, f"{scratch_dir}/{name}")
+        assert sorted(r.export_file for r in got.collect()) == files
+        assert "PartitionFilters: [isnotnull(export_date" in got._jdf.queryExecution().executedPlan().toString()
+        assert not diff_frames(spark_result(spark.read.parquet(path).drop("export_date")), before)
+    twice = manifest.unionByName(manifest.where("export_file = 'b'"))  # a file listed twice has its rows twice
+    window = dt.datetime(2025, 3, 6, 9), dt.datetime(2025, 3, 7)
+    got = tables_op.reprocess_export_window(spark, lines, twice, path, *window, f"{scratch_dir}/twice")
+    assert [r.export_file for r in got.collect()] == ["b", "b"]
