stream_daily_freight_late_data: parse each line of a batch once

Symptom: Executors parsed many lines of a micro-batch twice, although the parsed rows are cached.
Evidence: 1.46 million export lines in two batches: 5,014,496 rows read, 653 CPU seconds a GB, 249 MB shuffled a GB. The first write of a batch read the parsed rows in two places before they were cached, so two stages parsed at the same time, over 310,000 lines of each batch again.
Fix: Write the batch's latest date first. Its plan reads the rows in one place and fills the cache. The watermarks of the files, one row each, are kept for the other two writes instead of being worked out in both.
Effect: at 1 GB of input CPU 767 -> 707 s, shuffle 2.46 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 5.96 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3360 -> 2567 s, shuffle 14.79 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 57.88 -> 36.44 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 835 -> 621 s, shuffle 2.46 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 9.55 -> 5.96 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -58,16 +58,19 @@ def start_daily_freight_late_data(
         )
         earlier = F.max("file_max").over(in_order)
         latest = F.greatest(earlier, F.lit(before).cast("date")) if before is not None else earlier
-        marks = per_file.select("export_file", F.date_sub(latest, delay_days).alias("watermark"))
+        marks = per_file.select("export_file", "file_max", F.date_sub(latest, delay_days).alias("watermark")).persist()
+        # This write comes first because its plan reads the rows once. A plan that reads them
+        # twice before they are cached can have two executors parse the same lines.
+        marks.select(F.max("file_max").alias("max_date")).write.mode("overwrite").parquet(batch_path(marks_dir, batch_id))
         eligible = rows.where(
             (F.col("status_entrega") == DELIVERED) & F.col("data_pedido").isNotNull() & is_finite(F.col("valor_frete"))
-        ).join(marks, "export_file")
+        ).join(marks.drop("file_max"), "export_file")
         late_flag = F.coalesce(F.col("data_pedido") < F.col("watermark"), F.lit(False))
         eligible.where(late_flag).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(batch_path(late_dir, batch_id))
         eligible.where(~late_flag).groupBy("data_pedido", "categoria").agg(
             F.count(F.lit(1)).alias("orders"), F.sum("valor_frete").alias("sum_frete")
         ).write.mode("overwrite").parquet(batch_path(sums_dir, batch_id))
-        rows.select(F.max("data_pedido").alias("max_date")).write.mode("overwrite").parquet(batch_path(marks_dir, batch_id))
+        marks.unpersist()
         rows.unpersist()
 
     writer = (

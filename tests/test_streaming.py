@@ -6,10 +6,12 @@ All export lines below are made up for the test.
 
 import datetime as dt
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlake.operators import ingest, reports, versions
@@ -192,6 +194,35 @@ def test_stream_late_data(spark, scratch_dir, files_per_batch):
     assert late
 
 
+def test_late_data_reads_its_lines_once_before_they_are_cached(spark, scratch_dir, monkeypatch):
+    land(scratch_dir + "/landing", ["a.csv", "b.csv"], 0)
+    write, scans = DataFrameWriter.parquet, []
+
+    def counted(writer, path, *args, **kwargs):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        scans.append(len(re.findall(r"Scan ExistingRDD\w*\s*\[export_file#\w+,line_no#", plan)))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    late_data.start_daily_freight_late_data(
+        spark, scratch_dir + "/landing", manifest(spark), scratch_dir + "/out", scratch_dir + "/ckpt"
+    ).awaitTermination()
+    assert len(scans) == 3 and scans[0] == 1
+
+
+def test_late_data_of_a_file_listed_twice_or_without_a_name(spark, scratch_dir):
+    lines = all_lines(spark).where("export_file = 'a.csv'")
+    lines.unionByName(lines.withColumn("export_file", F.lit(None).cast("string"))).write.parquet(scratch_dir + "/landing")
+    twice = manifest(spark).unionByName(manifest(spark))
+    late_data.start_daily_freight_late_data(
+        spark, scratch_dir + "/landing", twice, scratch_dir + "/out", scratch_dir + "/ckpt"
+    ).awaitTermination()
+    # its rows count once for each entry, and rows without a file are in no total
+    found = [tuple(r) for r in late_data.daily_freight(spark, scratch_dir + "/out").collect()]
+    assert found == [(dt.date(2025, 3, 2), "livros", 2, 11.0)]
+    assert spark.read.parquet(scratch_dir + "/out/marks").first().max_date == dt.date(2025, 3, 3)
+
+
 def test_lines_of_one_file_are_cleaned_by_many_tasks(spark, scratch_dir):
     landing = scratch_dir + "/landing"
     land(landing, ["a.csv"], 0)
