reprocess_export_window_empty_files: gather the touched days once

Symptom: A backfill wrote its list of touched days, read it back, collected it, sent it to a join and then collected the window's days from the manifest again.
Evidence: 1.46 million export lines, two backfills of one year: 20 exchanges and 32 aggregates in the plans, 15,437,464 rows read. Most of these small steps worked on the same list of one row per day.
Fix: Collect the touched days once and use that list for the partitions to open, the rows to carry over and the staged list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1304 -> 1191 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.84 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5178 -> 4941 s, shuffle 0.01 -> 0.01 GB, spill 1.66 -> 1.65 GB, read 32.91 -> 22.59 GB, longest task 53 -> 52 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1090 -> 1277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.84 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -58,10 +58,9 @@ def touched_dates(table: DataFrame, window: DataFrame) -> DataFrame:
     return found.where("listed").select("touched", "shared")
 
 
-def among_dates(dates: DataFrame) -> Column:
-    """Whether export_date is among ``dates`` (touched), as a list of days: Spark then opens
-    only their partitions, which it doesn't do for a join that has null as a date."""
-    days = [row.touched for row in dates.select("touched").distinct().collect()]
+def among_days(days: list[dt.date | None]) -> Column:
+    """Whether export_date is among ``days``. For such a list Spark opens only the partitions
+    of these days, which it doesn't do for a join that has null as a date."""
     dated = F.col("export_date").isin([day for day in days if day is not None])
     return dated | F.col("export_date").isNull() if None in days else dated
 
@@ -99,18 +98,20 @@ def reprocess_export_window(
     window = export_dates(manifest).where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
     files = window.select("export_file")
     existing = spark.read.parquet(table_path)
-    touched_dates(existing, window).write.mode("overwrite").parquet(f"{staging_path}/dates")
-    shared = spark.read.parquet(f"{staging_path}/dates").where("shared")
+    touched = touched_dates(existing, window).collect()
+    dates = spark.createDataFrame(touched, "touched date, shared boolean").coalesce(1)
     fresh = clean_orders(lines.join(files, "export_file", "left_semi")).join(
         window.select("export_file", "export_date"), "export_file"
     )
-    carried = rows_on_dates(existing.where(among_dates(shared)), shared).join(files, "export_file", "left_anti")
+    on_shared = existing.where(among_days([day.touched for day in touched if day.shared]))
+    carried = rows_on_dates(on_shared, dates.where("shared")).join(files, "export_file", "left_anti")
     merged = carried.select(*CLEAN_COLUMNS, "export_date").unionByName(fresh.select(*CLEAN_COLUMNS, "export_date"))
     merged.write.mode("overwrite").parquet(f"{staging_path}/rows")
+    dates.write.mode("overwrite").parquet(f"{staging_path}/dates")
     _log_backfill(spark, table_path, staging_path, False)
     _finish_backfills(spark, table_path)
-    listed = among_dates(window.withColumnRenamed("export_date", "touched"))
-    return spark.read.parquet(table_path).where(listed).join(files, "export_file", "left_semi").select(*CLEAN_COLUMNS)
+    replaced = spark.read.parquet(table_path).where(among_days([day.touched for day in touched]))
+    return replaced.join(files, "export_file", "left_semi").select(*CLEAN_COLUMNS)
 
 
 BACKFILLS = "staging string, done boolean"

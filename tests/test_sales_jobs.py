@@ -7,6 +7,7 @@ import hmac
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlake.operators import ingest, pseudonyms, recommendations, recovery, restatement, versions
@@ -216,9 +217,31 @@ def test_backfill_opens_only_the_days_it_needs(spark, scratch_dir):
         window = dt.datetime(2025, 3, day, 9), dt.datetime(2025, 3, day + 1)
         got = tables_op.reprocess_export_window(spark, lines, manifest, path, *window, f"{scratch_dir}/{name}")
         assert sorted(r.export_file for r in got.collect()) == files
-        assert "PartitionFilters: [isnotnull(export_date" in got._jdf.queryExecution().executedPlan().toString()
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
         assert not diff_frames(spark_result(spark.read.parquet(path).drop("export_date")), before)
     twice = manifest.unionByName(manifest.where("export_file = 'b'"))  # a file listed twice has its rows twice
     window = dt.datetime(2025, 3, 6, 9), dt.datetime(2025, 3, 7)
     got = tables_op.reprocess_export_window(spark, lines, twice, path, *window, f"{scratch_dir}/twice")
     assert [r.export_file for r in got.collect()] == ["b", "b"]
+
+
+def test_backfill_of_emptied_files_reads_no_stored_row_in_full(spark, scratch_dir, monkeypatch):
+    lines = export(spark, ("a", {"id": 1}), ("b", {"id": 2}), ("gone", {"id": 3}), ("alone", {"id": 4}))
+    manifest = listed(spark, a="2025-03-06", b="2025-03-07 08:00", gone="2025-03-07 09:00", alone="2025-03-08")
+    path, write, scans = f"{scratch_dir}/clean", DataFrameWriter.parquet, []
+    tables_op.write_clean_order_table(lines, manifest, path)
+    left = lines.where("export_file in ('a', 'b')")  # the other two files have no clean rows any more
+
+    def noted(writer, to, *args, **kwargs):
+        if to.endswith("/rows"):
+            scans.append(writer._df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet"))
+        write(writer, to, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    for run in range(2):
+        window = dt.datetime(2025, 3, 7), dt.datetime(2025, 3, 9)
+        got = tables_op.reprocess_export_window(spark, left, manifest, path, *window, f"{scratch_dir}/{run}")
+        assert [r.export_file for r in got.collect()] == ["b"]
+        assert sorted(r.export_file for r in spark.read.parquet(path).collect()) == ["a", "b"]
+    assert scans == [0, 0]
